@@ -1,6 +1,7 @@
 """Load a folder of CSV files into tables, one table per file.
 
-Every top-level file whose name ends in ``.csv`` (lower case) becomes a Parquet table
+Every top-level file whose name ends in ``.csv`` (lower case), or folder of CSV parts
+so named, becomes a Parquet table
 named after the file stem under a target folder. Other suffixes and sub-folders are
 ignored; Spark's file listing also skips empty files and names starting with ``_`` or
 ``.``. A table that already exists is left untouched and reported 'skipped', so a rerun
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +37,29 @@ class IngestResult:
     seconds: float
 
 
-def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the top-level ``*.csv`` files of ``folder``. Only names are listed: the
-    binary-file source is asked for the path column alone."""
+def _plain_path(path: str) -> str:
+    return urlparse(path).path.rstrip("/")
+
+
+def list_csv_entries(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Top-level entries of ``folder`` named ``*.csv`` (lower case), as stem -> path.
+
+    An entry is a CSV file or a folder of CSV part files, as Spark writes them. Only
+    names are listed: the binary-file source is asked for the path column alone."""
+    base = _plain_path(folder)
     try:
         listing = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.csv")
-        return sorted(r.path for r in listing.select("path").collect())
+        paths = [r.path for r in listing.select("path").collect()]
     except AnalysisException:
-        return []
+        return {}
+    entries = {}
+    for p in paths:
+        plain = _plain_path(p)
+        rest = plain[len(base) + 1 :] if plain.startswith(base + "/") else ""
+        top = rest.split("/", 1)[0]
+        if top.endswith(".csv") and len(top) > len(".csv"):
+            entries[top[: -len(".csv")]] = f"{folder.rstrip('/')}/{top}"
+    return dict(sorted(entries.items()))
 
 
 def read_csv(
@@ -95,8 +112,7 @@ def ingest_csv_folder(
     """Load each top-level CSV file into ``{target}/{stem}`` and report, per file:
     table, rows, status ('loaded', 'skipped' or 'failed'), error and seconds."""
     results: list[IngestResult] = []
-    for path in list_csv_files(spark, csv_folder):
-        stem = path.rpartition("/")[2][: -len(".csv")]
+    for stem, path in list_csv_entries(spark, csv_folder).items():
         location = f"{target.rstrip('/')}/{stem}"
         start = time.monotonic()
         if table_exists(spark, location):
