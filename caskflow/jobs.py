@@ -322,7 +322,7 @@ def write_clustered(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stream_totals(spark, folder, table, build, keys, purpose):
     run = new_run_dir(spark, purpose)
-    stream = changelog.read_stream(spark, folder, table)
+    stream = changelog.read_stream(spark, folder, table, file_glob=f"{table}.parquet")
     query = changelog.start_update_stream(build(stream), f"{run}/changes", f"{run}/checkpoint")
     changelog.run_to_end(query)
     return changelog.latest_per_key(spark, f"{run}/changes", keys)
@@ -351,7 +351,9 @@ def sales_stream_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
 def sales_stream_late_lines(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "sales_stream_late_lines")
     sink = lateness.LateLineSink(spark, f"{run}/state")
-    stream = lateness.with_feed_position(changelog.read_stream(spark, folder, "retail_sales"))
+    stream = lateness.with_feed_position(
+        changelog.read_stream(spark, folder, "retail_sales", file_glob="retail_sales.parquet")
+    )
     query = (
         stream.writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{run}/checkpoint")

@@ -18,14 +18,15 @@ def read_stream(
     folder: str,
     table: str,
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``folder`` (``TABLE.parquet`` or, for
-    a folder fed over time, any file whose name starts with the table name)."""
-    reader = (
-        spark.readStream.format("parquet")
-        .schema(RAW_SCHEMAS[table])
-        .option("pathGlobFilter", f"{table}*.parquet")
-    )
+    """Stream the Parquet files of raw table ``table`` arriving in ``folder``.
+
+    ``file_glob`` picks the table's files when the folder holds other tables too (for
+    example ``"retail_sales.parquet"``); a landing folder of one table needs none."""
+    reader = spark.readStream.format("parquet").schema(RAW_SCHEMAS[table])
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)
