@@ -27,3 +27,32 @@ def table_columns(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFram
         for i, f in enumerate(df.schema.fields)
     ]
     return spark.createDataFrame(rows, "table string, position int, column string, type string")
+
+
+def create_table(df: DataFrame, location: str) -> None:
+    """Create a Parquet table at ``location``; refuses to replace an existing one."""
+    df.write.mode("errorifexists").parquet(location)
+
+
+def append_table(spark: SparkSession, df: DataFrame, location: str) -> None:
+    """Append rows to the table at ``location``, matching columns by name and casting
+    to the stored types. Columns the table lacks are an error."""
+    stored = spark.read.parquet(location).schema
+    missing = [c for c in df.columns if c not in stored.fieldNames()]
+    if missing:
+        raise ValueError(f"columns not in the stored table: {missing}")
+    aligned = df.select(
+        *[
+            (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in stored.fields
+        ]
+    )
+    aligned.write.mode("append").parquet(location)
+
+
+def query_scan(spark: SparkSession, source: str) -> DataFrame:
+    """A catalog table by name, or the result of a SQL query."""
+    text = source.strip()
+    if " " in text or text.lower().startswith(("select", "with")):
+        return spark.sql(text)
+    return spark.table(text)
