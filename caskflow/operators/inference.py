@@ -14,25 +14,31 @@ from pyspark.sql import functions as F
 from caskflow.functions.tdist import t_quantile, t_two_sided_p
 
 
-def group_moments(df: DataFrame, group: str, value: str, groups: Sequence[str]) -> DataFrame:
-    """(group, n, mean, var) for each listed group, present even when empty."""
+def moments_row(df: DataFrame, group: str, value: str, groups: Sequence[str]) -> DataFrame:
+    """One row with n_G, mean_G and var_G (sample variance) for each listed group G,
+    from a single aggregation pass."""
     x = F.col(value).cast("double")
     aggs = []
     for g in groups:
         in_g = (F.col(group) == F.lit(g)) & x.isNotNull()
         aggs += [
-            F.count_if(in_g).alias(f"n_{g}"),
+            F.count_if(in_g).cast("long").alias(f"n_{g}"),
             F.avg(F.when(in_g, x)).alias(f"mean_{g}"),
             F.var_samp(F.when(in_g, x)).alias(f"var_{g}"),
         ]
-    one = df.agg(*aggs)
+    return df.agg(*aggs)
+
+
+def group_moments(df: DataFrame, group: str, value: str, groups: Sequence[str]) -> DataFrame:
+    """(group, n, mean, var) for each listed group, present even when empty."""
+    one = moments_row(df, group, value, groups)
     return one.select(
         F.inline(
             F.array(
                 *[
                     F.struct(
                         F.lit(g).alias(group),
-                        F.col(f"n_{g}").cast("long").alias("n"),
+                        F.col(f"n_{g}").alias("n"),
                         F.col(f"mean_{g}").alias("mean"),
                         F.col(f"var_{g}").alias("var"),
                     )
@@ -70,15 +76,14 @@ def welch_t_test(
     """Two-sided unequal-variance t-test of ``first`` against ``second`` (t is first
     minus second). t, dof and p are null, and rejected false, when a group has fewer
     than two values or both variances are 0."""
-    m = group_moments(df, group, value, [first, second])
-    a = m.where(F.col(group) == first).select(
-        F.col("n").alias("n1"), F.col("mean").alias("m1"), F.col("var").alias("s1")
-    )
-    b = m.where(F.col(group) == second).select(
-        F.col("n").alias("n2"), F.col("mean").alias("m2"), F.col("var").alias("s2")
+    both = moments_row(df, group, value, [first, second]).select(
+        F.col(f"n_{first}").alias("n1"),
+        F.col(f"mean_{first}").alias("m1"),
+        F.col(f"var_{first}").alias("s1"),
+        F.col(f"n_{second}").alias("n2"),
+        F.col(f"mean_{second}").alias("m2"),
+        F.col(f"var_{second}").alias("s2"),
     )
-    # Both sides are single rows of the same one-row aggregate.
-    both = a.select("*", *[b.select(c).scalar().alias(c) for c in ["n2", "m2", "s2"]])
     v1 = F.col("s1") / F.col("n1")
     v2 = F.col("s2") / F.col("n2")
     ok = (F.col("n1") >= 2) & (F.col("n2") >= 2) & ((v1 + v2) > 0)
