@@ -2,7 +2,6 @@
 rows, and late lines are found in feed order."""
 
 import datetime
-import os
 import tempfile
 
 from pyspark.sql import functions as F
