@@ -140,15 +140,9 @@ def freight_summary(vendor_invoice: DataFrame) -> DataFrame:
     return vendor_invoice.groupBy("VendorNumber").agg(F.sum("Freight").alias("Freight"))
 
 
-def combine_summary_parts(
-    purchase_groups: DataFrame, sales_groups: DataFrame, freight: DataFrame
-) -> DataFrame:
-    """Pair each purchase group with every sales group of the same vendor and brand
-    (or none) and repeat the vendor's whole freight on each row.
-
-    ``purchase_groups`` has :func:`purchase_summary`'s columns, ``sales_groups``
-    :func:`sales_summary`'s and ``freight`` :func:`freight_summary`'s.
-    """
+def _attach_sales(purchase_groups: DataFrame, sales_groups: DataFrame) -> DataFrame:
+    """Pair each purchase group with every sales group of the same vendor and brand,
+    or with none."""
     sales = sales_groups.select(
         F.col("VendorNo").alias("_sv"),
         F.col("Brand").alias("_sb"),
@@ -157,34 +151,50 @@ def combine_summary_parts(
         "TotalSalesPrice",
         "TotalSalesDollars",
     )
-    charges = freight.select(
-        F.col("VendorNumber").alias("_fv"), F.col("Freight").alias("TotalAdditionalCharges")
-    )
-    with_sales = purchase_groups.join(
+    return purchase_groups.join(
         sales,
         (purchase_groups["VendorNumber"] == sales["_sv"])
         & (purchase_groups["Brand"] == sales["_sb"]),
         "left",
     )
-    with_freight = with_sales.join(
-        charges, with_sales["VendorNumber"] == charges["_fv"], "left"
-    )
-    return with_freight.select(
-        "VendorNumber",
-        "VendorName",
-        "Description",
-        "Brand",
-        "PurchasePrice",
-        "ActualPrice",
-        "Volume",
-        "TotalPurchaseQuantity",
-        "TotalPurchaseDollars",
-        "TotalSalesQuantity",
-        "TotalSalesDollars",
-        "TotalExciseTax",
-        "TotalAdditionalCharges",
-        "TotalSalesPrice",
+
+
+def _attach_freight(rows: DataFrame, freight: DataFrame) -> DataFrame:
+    """Repeat each vendor's whole freight on every row of that vendor."""
+    charges = freight.select(
+        F.col("VendorNumber").alias("_fv"), F.col("Freight").alias("TotalAdditionalCharges")
     )
+    return rows.join(charges, rows["VendorNumber"] == charges["_fv"], "left")
+
+
+_JOINED_COLUMNS = [
+    "VendorNumber",
+    "VendorName",
+    "Description",
+    "Brand",
+    "PurchasePrice",
+    "ActualPrice",
+    "Volume",
+    "TotalPurchaseQuantity",
+    "TotalPurchaseDollars",
+    "TotalSalesQuantity",
+    "TotalSalesDollars",
+    "TotalExciseTax",
+    "TotalAdditionalCharges",
+    "TotalSalesPrice",
+]
+
+
+def combine_summary_parts(
+    purchase_groups: DataFrame, sales_groups: DataFrame, freight: DataFrame
+) -> DataFrame:
+    """The summary's rows after its joins, before any cleaning.
+
+    ``purchase_groups`` has :func:`purchase_summary`'s columns, ``sales_groups``
+    :func:`sales_summary`'s and ``freight`` :func:`freight_summary`'s.
+    """
+    with_sales = _attach_sales(purchase_groups, sales_groups)
+    return _attach_freight(with_sales, freight).select(*_JOINED_COLUMNS)
 
 
 def summary_joined(tables: ProcurementTables) -> DataFrame:
@@ -196,29 +206,33 @@ def summary_joined(tables: ProcurementTables) -> DataFrame:
     )
 
 
-def clean_summary(joined: DataFrame) -> DataFrame:
-    """Fill numeric nulls with 0, drop whole-row repeats, strip text, parse Volume and
-    add the four KPIs, in that order, giving the typed 18-column summary."""
+def build_summary(
+    purchase_groups: DataFrame, sales_groups: DataFrame, freight: DataFrame
+) -> DataFrame:
+    """Join the three parts and clean them into the typed 18-column summary.
+
+    Numeric nulls become 0, whole-row repeats drop, text loses outer whitespace,
+    Volume is parsed and the four KPIs are added. Freight depends on the vendor alone,
+    so rows equal in every other column also agree on freight: repeats are dropped
+    before the freight join. The dedupe then reuses the (vendor, brand) clustering of
+    the sales join, and the join on vendor alone, where one vendor can hold a large
+    share of rows, is left free for adaptive execution to split.
+    """
+    with_sales = _attach_sales(purchase_groups, sales_groups)
     money = ["PurchasePrice", "ActualPrice", "TotalPurchaseDollars", "TotalSalesDollars",
-             "TotalExciseTax", "TotalAdditionalCharges", "TotalSalesPrice"]
+             "TotalExciseTax", "TotalSalesPrice"]
     counts = ["TotalPurchaseQuantity", "TotalSalesQuantity"]
-    filled = joined.select(
+    zero = F.lit(0)
+    filled = with_sales.select(
         "VendorNumber",
         "VendorName",
         "Description",
         "Brand",
-        *[
-            (F.coalesce(F.col(c), F.lit(0)).cast("long") if c in counts
-             else F.coalesce(F.col(c), F.lit(0)).cast(MONEY_SUM)).alias(c)
-            if c in money + counts else F.col(c)
-            for c in ["PurchasePrice", "ActualPrice", "Volume", "TotalPurchaseQuantity",
-                      "TotalPurchaseDollars", "TotalSalesQuantity", "TotalSalesDollars",
-                      "TotalExciseTax", "TotalAdditionalCharges", "TotalSalesPrice"]
-        ],
+        "Volume",
+        *[F.coalesce(F.col(c), zero).cast(MONEY_SUM).alias(c) for c in money],
+        *[F.coalesce(F.col(c), zero).cast("long").alias(c) for c in counts],
     )
-    # Rows can only repeat within one (VendorNumber, Brand), and the joins already
-    # cluster rows by those columns, so this distinct needs no further shuffle.
-    unique = filled.distinct()
+    unique = _attach_freight(filled.distinct(), freight)
     sales = F.col("TotalSalesDollars")
     bought = F.col("TotalPurchaseDollars")
     profit = sales - bought
@@ -229,13 +243,13 @@ def clean_summary(joined: DataFrame) -> DataFrame:
         "Brand",
         to_money("PurchasePrice").alias("PurchasePrice"),
         to_money("ActualPrice").alias("ActualPrice"),
-        to_money(F.coalesce(parse_plain_number("Volume"), F.lit(0))).alias("Volume"),
+        to_money(F.coalesce(parse_plain_number("Volume"), zero)).alias("Volume"),
         "TotalPurchaseQuantity",
         to_money(bought).alias("TotalPurchaseDollars"),
         "TotalSalesQuantity",
         to_money(sales).alias("TotalSalesDollars"),
         to_money("TotalExciseTax").alias("TotalExciseTax"),
-        to_money("TotalAdditionalCharges").alias("TotalAdditionalCharges"),
+        to_money(F.coalesce("TotalAdditionalCharges", zero)).alias("TotalAdditionalCharges"),
         to_money("TotalSalesPrice").alias("TotalSalesPrice"),
         to_money(profit).alias("GrossProfit"),
         to_money(exact_ratio(profit * 100, sales)).alias("ProfitMargin"),
@@ -247,7 +261,11 @@ def clean_summary(joined: DataFrame) -> DataFrame:
 
 def vendor_summary(tables: ProcurementTables) -> DataFrame:
     """The stored vendor-by-brand summary: 18 typed columns, key (VendorNumber, Brand)."""
-    return clean_summary(summary_joined(tables))
+    return build_summary(
+        purchase_summary(tables.purchases, tables.purchase_prices),
+        sales_summary(tables.retail_sales),
+        freight_summary(tables.vendor_invoice),
+    )
 
 
 def profitable_rows(summary: DataFrame) -> DataFrame:

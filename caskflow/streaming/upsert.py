@@ -36,7 +36,7 @@ from pyspark.errors import AnalysisException
 
 from caskflow.functions.text import text_key
 from caskflow.operators.quality import key_violations
-from caskflow.plans.summary import clean_summary, combine_summary_parts
+from caskflow.plans.summary import build_summary
 from caskflow.schemas import MONEY_SUM, SUMMARY, SUMMARY_KEY
 from caskflow.sources.tables import ProcurementTables
 
@@ -123,7 +123,7 @@ def recompute_pairs(state: dict[str, DataFrame], pairs: DataFrame) -> DataFrame:
     sales = state["sales"].join(sales_pairs, ["VendorNo", "Brand"], "left_semi")
     vendors = pairs.select("VendorNumber").distinct()
     freight = state["freight"].join(vendors, "VendorNumber", "left_semi")
-    return clean_summary(combine_summary_parts(purchase_groups, sales, freight))
+    return build_summary(purchase_groups, sales, freight)
 
 
 class SummaryUpkeep:
