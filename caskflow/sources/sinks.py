@@ -20,7 +20,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from caskflow.operators.quality import key_violations
 from caskflow.schemas import SUMMARY, SUMMARY_KEY, TEXT_WIDTH
 
 COMMIT_SCHEMA = (
@@ -65,11 +64,21 @@ def store_summary(
     ).parquet(path)
     rows = int(written.get["rows"])
     stored = spark.read.parquet(path)
-    violations = key_violations(stored, SUMMARY_KEY).count()
-    long_text = stored.where(
-        (F.length("VendorName") > TEXT_WIDTH) | (F.length("Description") > TEXT_WIDTH)
-    ).count()
-    bad_volumes = volume_failures.count() if volume_failures is not None else None
+    too_long = (F.length("VendorName") > TEXT_WIDTH) | (F.length("Description") > TEXT_WIDTH)
+    # One pass over the written copy: per key, its row count and over-long values.
+    per_key = stored.groupBy(*SUMMARY_KEY).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(too_long).alias("_long")
+    )
+    has_null = F.col(SUMMARY_KEY[0]).isNull() | F.col(SUMMARY_KEY[1]).isNull()
+    figures = [
+        F.count_if((F.col("_rows") > 1) | has_null).alias("violations"),
+        F.coalesce(F.sum("_long"), F.lit(0)).alias("long_text"),
+    ]
+    if volume_failures is not None:
+        figures.append(volume_failures.agg(F.count(F.lit(1))).scalar().alias("bad_volumes"))
+    checked = per_key.agg(*figures).first()
+    violations, long_text = int(checked["violations"]), int(checked["long_text"])
+    bad_volumes = int(checked["bad_volumes"]) if volume_failures is not None else None
     accepted = not (strict and (violations or long_text))
     commit = spark.createDataFrame(
         [(version, rows, violations, long_text, bad_volumes, time.monotonic() - start, accepted)],
