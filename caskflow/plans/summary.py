@@ -71,7 +71,7 @@ def purchase_summary(purchases: DataFrame, purchase_prices: DataFrame) -> DataFr
         "Volume",
     ).agg(
         F.sum("Quantity").alias("TotalPurchaseQuantity"),
-        F.sum("Dollars").alias("TotalPurchaseDollars"),
+        F.sum("Dollars").cast(MONEY_SUM).alias("TotalPurchaseDollars"),
     )
 
 
@@ -97,7 +97,7 @@ def purchase_summary_paid(purchases: DataFrame, purchase_prices: DataFrame) -> D
         "Volume",
     ).agg(
         F.sum("Quantity").alias("TotalPurchaseQuantity"),
-        F.sum("Dollars").alias("TotalPurchaseDollars"),
+        F.sum("Dollars").cast(MONEY_SUM).alias("TotalPurchaseDollars"),
     )
 
 
@@ -107,7 +107,7 @@ def purchase_groups_for_ranking(purchases: DataFrame, purchase_prices: DataFrame
         "VendorNumber", "VendorName", "Brand", "PurchasePrice", "Volume", "ActualPrice"
     ).agg(
         F.sum("Quantity").alias("TotalQuantity"),
-        F.sum("Dollars").alias("TotalPurchasePrice"),
+        F.sum("Dollars").cast(MONEY_SUM).alias("TotalPurchasePrice"),
     )
 
 
