@@ -6,11 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from caskflow.schemas import RAW_SCHEMAS
 
-EPOCH = "_batch"
+EPOCH = "batch_id"
 
 
 def read_stream(
@@ -33,8 +34,9 @@ def read_stream(
 
 
 def append_batch(batch: DataFrame, batch_id: int, sink: str) -> None:
-    """Append one micro-batch's rows to the change log, tagged with its id."""
-    batch.withColumn(EPOCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(sink)
+    """Append one micro-batch's rows to the change log, in a folder of its own id."""
+    tagged = batch.withColumn(EPOCH, F.lit(batch_id).cast("long"))
+    tagged.write.mode("append").partitionBy(EPOCH).parquet(sink)
 
 
 def start_update_stream(
@@ -58,9 +60,36 @@ def start_update_stream(
     return writer.start()
 
 
-def latest_per_key(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
-    """Current totals: for each key, the row written by the newest micro-batch."""
+def _newest_snapshot(spark: SparkSession, snapshots: str | None) -> int | None:
+    """Micro-batch id up to which the newest snapshot is complete, if any. Only the
+    partition folder names are read."""
+    if not snapshots:
+        return None
+    try:
+        return spark.read.parquet(snapshots).agg(F.max(EPOCH)).first()[0]
+    except AnalysisException:
+        return None
+
+
+def _changes(spark: SparkSession, sink: str, snapshots: str | None, upto: int | None = None) -> DataFrame:
+    """Rows of the newest snapshot plus the log rows written after it (up to ``upto``)."""
     log = spark.read.parquet(sink)
+    base = _newest_snapshot(spark, snapshots)
+    if upto is not None:
+        log = log.where(F.col(EPOCH) <= upto)
+    if base is None:
+        return log
+    snap = spark.read.parquet(f"{snapshots}/{EPOCH}={base}").withColumn(EPOCH, F.lit(base).cast("long"))
+    return log.where(F.col(EPOCH) > base).unionByName(snap)
+
+
+def latest_per_key(
+    spark: SparkSession, sink: str, keys: Sequence[str], snapshots: str | None = None
+) -> DataFrame:
+    """Current totals: for each key, the row written by the newest micro-batch. With
+    ``snapshots`` (see :func:`compact`) only the log written after the newest snapshot
+    is read; the log is partitioned by micro-batch, so older folders are skipped."""
+    log = _changes(spark, sink, snapshots)
     values = [c for c in log.columns if c not in keys and c != EPOCH]
     newest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(EPOCH)).alias("_row")
@@ -68,6 +97,19 @@ def latest_per_key(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataF
     return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, sink: str, keys: Sequence[str], snapshots: str) -> int:
+    """Fold the change log into a new snapshot of the current totals and return the
+    micro-batch id it covers. Later reads start from it; nothing is deleted."""
+    upto = spark.read.parquet(sink).agg(F.max(EPOCH)).first()[0]
+    log = _changes(spark, sink, snapshots, upto)
+    values = [c for c in log.columns if c not in keys and c != EPOCH]
+    current = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("_row"))
+    current.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).write.mode(
+        "errorifexists"
+    ).parquet(f"{snapshots}/{EPOCH}={upto}")
+    return upto
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish; re-raise its failure."""
     query.awaitTermination()

@@ -26,11 +26,13 @@ def test_sales_totals_restart(spark, sf0001):
         q = changelog.start_update_stream(
             totals.sales_vendor_brand_totals(changelog.read_stream(spark, source, "retail_sales", 1)), sink, ckpt)
         changelog.run_to_end(q)
+    assert changelog.compact(spark, sink, ["VendorNo", "Brand"], f"{work}/snapshots") >= 0
     _feed(spark, source, parts, 3, 2, 3)
     q = changelog.start_update_stream(
         totals.sales_vendor_brand_totals(changelog.read_stream(spark, source, "retail_sales", 1)), sink, ckpt)
     changelog.run_to_end(q)
-    got = changelog.latest_per_key(spark, sink, ["VendorNo", "Brand"])
+    got = changelog.latest_per_key(spark, sink, ["VendorNo", "Brand"], f"{work}/snapshots")
+    assert got.exceptAll(changelog.latest_per_key(spark, sink, ["VendorNo", "Brand"])).count() == 0
     expected = sales_by_vendor_brand(sales)
     joined = got.join(expected, ["VendorNo", "Brand"], "full_outer")
     assert joined.where(
