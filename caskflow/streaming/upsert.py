@@ -10,19 +10,21 @@ Every summary figure is a sum, so each input is kept as an additive state table:
 
 A batch is summed, added to the state tables, and only the (VendorNumber, Brand) pairs
 it touches (plus every pair of a vendor whose freight changed) are recomputed with the
-same join and cleaning code as the full build. The stored summary becomes the old rows
-of untouched pairs plus the recomputed rows. The result equals a full build over all
+same join and cleaning code as the full build. The result equals a full build over all
 rows, whatever the batch sizes.
 
-Layout under a root folder; nothing is rewritten or deleted::
+State tables and the summary are stored in hash buckets of the vendor number, and a
+batch rewrites only the buckets of the vendors it touches. Layout under a root
+folder; nothing is rewritten in place or deleted::
 
-    ROOT/state/PART/bNNNNNN-ATTEMPT/   state tables after batch N
-    ROOT/summary/bNNNNNN-ATTEMPT/      summary after batch N
-    ROOT/log/                          one row per applied batch
+    ROOT/PART/bNNNNNN-ATTEMPT/bucket=K/   PART in lines, prices, sales, freight, summary
+    ROOT/manifest/bNNNNNN-ATTEMPT/        (part, bucket, version, rows, key_violations)
+    ROOT/log/                             one row per applied batch
 
-A batch counts as applied only once its log row exists; the log row names the attempt
-whose folders are current. A stop before that leaves an unreferenced attempt behind,
-and the batch is applied again on restart under a new attempt, never twice.
+The manifest of a batch names, for every bucket, the version folder that holds its
+current rows. A batch counts as applied only once its log row exists; a stop before
+that leaves unreferenced folders behind, and the batch is applied again on restart
+under a new attempt, never twice.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -126,12 +128,21 @@ def recompute_pairs(state: dict[str, DataFrame], pairs: DataFrame) -> DataFrame:
     return build_summary(purchase_groups, sales, freight)
 
 
+MANIFEST_SCHEMA = "part string, bucket int, version string, rows bigint, key_violations bigint"
+
+
+def vendor_bucket(column: str, buckets: int):
+    """Hash bucket of a vendor number (null vendors share one bucket)."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+
+
 class SummaryUpkeep:
     """Applies batches to a stored summary rooted at ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     def _log(self) -> DataFrame | None:
         try:
@@ -149,24 +160,30 @@ class SummaryUpkeep:
             return None
         return row["b"]["batch"], row["b"]["attempt"]
 
-    def _path(self, kind: str, batch: int, attempt: str) -> str:
-        return f"{self.root}/{kind}/b{batch:06d}-{attempt}"
-
-    def state(self) -> dict[str, DataFrame] | None:
+    def _manifest(self) -> DataFrame:
         last = self.last_applied()
         if last is None:
-            return None
-        return {
-            part: self.spark.read.parquet(self._path(f"state/{part}", *last))
-            for part in PART_KEYS
-        }
+            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(
+            f"{self.root}/manifest/b{last[0]:06d}-{last[1]}"
+        )
+
+    def _paths(self, manifest: list, part: str, buckets: set[int] | None = None) -> list[str]:
+        return [
+            f"{self.root}/{part}/{m.version}/bucket={m.bucket}"
+            for m in manifest
+            if m.part == part and (buckets is None or m.bucket in buckets)
+        ]
+
+    def _read(self, manifest: list, part: str, schema, buckets: set[int] | None = None) -> DataFrame:
+        paths = self._paths(manifest, part, buckets)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def summary(self) -> DataFrame:
         """The current stored summary (empty before the first batch)."""
-        last = self.last_applied()
-        if last is None:
-            return self.spark.createDataFrame([], SUMMARY)
-        return self.spark.read.schema(SUMMARY).parquet(self._path("summary", *last))
+        return self._read(self._manifest().collect(), "summary", SUMMARY)
 
     def apply(self, batch_id: int, batch: ProcurementTables) -> bool:
         """Apply batch ``batch_id`` unless it is already applied. Batches must be
@@ -178,25 +195,81 @@ class SummaryUpkeep:
             return False
         if batch_id != done + 1:
             raise ValueError(f"batch {batch_id} arrives before batch {done + 1}")
-        attempt = uuid.uuid4().hex[:12]
-        old_state = self.state()
-        parts = batch_parts(batch)
+        version = f"b{batch_id:06d}-{uuid.uuid4().hex[:12]}"
+        # One row per bucket and part: at most buckets x 5 rows.
+        manifest = self._manifest().collect()
+        # The batch's sums feed several steps below; keep them for this call only.
+        parts = {part: df.persist() for part, df in batch_parts(batch).items()}
+        vendor_of = {"lines": "VendorNumber", "prices": "VendorNumber", "sales": "VendorNo",
+                     "freight": "VendorNumber"}
+        listed = None
+        for part, column in vendor_of.items():
+            b = parts[part].select(
+                F.lit(part).alias("part"), vendor_bucket(column, self.buckets).alias("bucket")
+            )
+            listed = b if listed is None else listed.unionByName(b)
+        # At most 4 x ``buckets`` rows: which buckets each part of the batch touches.
+        batch_buckets: dict[str, set[int]] = {part: set() for part in vendor_of}
+        for r in listed.distinct().collect():
+            batch_buckets[r.part].add(r.bucket)
+        touched = set().union(*batch_buckets.values())
+
         new_state = {}
+        entries = [m for m in manifest if m.bucket not in touched or m.part == "summary"]
         for part, keys in PART_KEYS.items():
-            merged = _merge(None if old_state is None else old_state[part], parts[part], keys)
-            path = self._path(f"state/{part}", batch_id, attempt)
-            merged.write.mode("errorifexists").parquet(path)
-            new_state[part] = self.spark.read.parquet(path)
+            old = self._read(manifest, part, parts[part].schema, touched)
+            merged = _merge(old, parts[part], keys).withColumn(
+                "bucket", vendor_bucket(vendor_of[part], self.buckets)
+            )
+            # One file per bucket: the next batch reads back only touched buckets.
+            merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(
+                f"{self.root}/{part}/{version}"
+            )
+            new_state[part] = self.spark.read.parquet(f"{self.root}/{part}/{version}").drop("bucket")
+            had = {m.bucket for m in manifest if m.part == part}
+            present = (had & touched) | batch_buckets[part]
+            entries += [Row(part=part, bucket=b, version=version, rows=None, key_violations=None)
+                        for b in sorted(present)]
+
         pairs = _touched_pairs(parts, new_state["lines"])
         fresh = recompute_pairs(new_state, pairs)
-        kept = self.summary().join(pairs, SUMMARY_KEY, "left_anti")
-        path = self._path("summary", batch_id, attempt)
-        kept.unionByName(fresh).write.mode("errorifexists").parquet(path)
-        stored = self.spark.read.schema(SUMMARY).parquet(path)
-        rows = stored.count()
-        violations = key_violations(stored, SUMMARY_KEY).count()
+        kept = self._read(manifest, "summary", SUMMARY, touched).join(pairs, SUMMARY_KEY, "left_anti")
+        new_rows = kept.unionByName(fresh).withColumn(
+            "bucket", vendor_bucket("VendorNumber", self.buckets)
+        )
+        new_rows.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(
+            f"{self.root}/summary/{version}"
+        )
+        stored = self.spark.read.parquet(f"{self.root}/summary/{version}")
+        per_bucket = (
+            stored.groupBy("bucket", *SUMMARY_KEY)
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy("bucket")
+            .agg(
+                F.sum("_n").alias("rows"),
+                F.count_if((F.col("_n") > 1) | F.col("VendorNumber").isNull() | F.col("Brand").isNull())
+                .alias("key_violations"),
+            )
+            .collect()
+        )
+        rewritten = {r.bucket for r in per_bucket}
+        entries = [m for m in entries if not (m.part == "summary" and m.bucket in touched)]
+        entries += [Row(part="summary", bucket=r.bucket, version=version, rows=r.rows,
+                        key_violations=r.key_violations) for r in per_bucket]
+        if not rewritten <= touched:
+            raise RuntimeError(f"batch {batch_id} rewrote untouched buckets {rewritten - touched}")
+        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).write.mode("errorifexists").parquet(
+            f"{self.root}/manifest/{version}"
+        )
+        for df in parts.values():
+            df.unpersist()
+        summary_entries = [m for m in entries if m.part == "summary"]
         self.spark.createDataFrame(
-            [(batch_id, attempt, rows, violations, time.monotonic() - start)], LOG_SCHEMA
+            [(batch_id, version.split("-", 1)[1],
+              sum(m.rows or 0 for m in summary_entries),
+              sum(m.key_violations or 0 for m in summary_entries),
+              time.monotonic() - start)],
+            LOG_SCHEMA,
         ).write.mode("append").parquet(f"{self.root}/log")
         return True
 
