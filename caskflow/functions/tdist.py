@@ -24,7 +24,12 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TINY = 1e-300
-_lgamma = np.vectorize(math.lgamma, otypes=[float])
+
+
+def _lgamma(x):
+    """log Gamma, element by element."""
+    x = np.asarray(x, dtype=float)
+    return np.array([math.lgamma(v) for v in x.ravel()], dtype=float).reshape(x.shape)
 
 
 def _beta_continued_fraction(a, b, x, max_terms: int = 400, eps: float = 1e-16):
