@@ -35,10 +35,11 @@ def test_exact_quantiles_known(spark):
     st.lists(st.one_of(st.none(), st.integers(-5, 5), st.floats(-1e3, 1e3, allow_nan=False)), min_size=1, max_size=60),
     st.lists(st.floats(0, 1), min_size=1, max_size=4),
 )
-def test_exact_quantiles_match_numpy_even_when_the_sketch_misses(spark, values, qs):
-    # accuracy=4 makes the sketch window miss often, which exercises the widening path
+def test_exact_quantiles_match_numpy_through_the_sketch_window(spark, values, qs):
+    # A tiny accuracy and no whole-group shortcut send every group of 8 or more
+    # values through the sketch window.
     df = values_frame(spark, values)
-    got = {r.q: r.value for r in exact_quantiles(df, "x", qs, ["g"], accuracy=4).collect()}
+    got = {r.q: r.value for r in exact_quantiles(df, "x", qs, ["g"], accuracy=4, whole_group_limit=0).collect()}
     data = np.array([v for v in values if v is not None], dtype=float)
     if data.size == 0:
         assert got == {}
