@@ -34,13 +34,13 @@ def vendor_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Build, check and store the summary; return the stored table."""
     tables = load_tables(spark, folder)
     location = new_run_dir(spark, "vendor_summary")
-    sinks.store_summary(
+    commit = sinks.store_summary(
         spark,
         summary.vendor_summary(tables),
         location,
         volume_failures=checks.volume_parse_failures(tables.purchase_prices),
     )
-    return sinks.read_summary(spark, location)
+    return sinks.read_version(spark, location, commit.version)
 
 
 def vendor_summary_paid(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,11 +373,11 @@ def analysis_report(spark: SparkSession, folder: str) -> DataFrame:
 
     tables = load_tables(spark, folder)
     run = new_run_dir(spark, "analysis")
-    sinks.store_summary(
+    commit = sinks.store_summary(
         spark,
         summary.vendor_summary(tables),
         f"{run}/summary",
         volume_failures=checks.volume_parse_failures(tables.purchase_prices),
     )
-    stored = sinks.read_summary(spark, f"{run}/summary")
+    stored = sinks.read_version(spark, f"{run}/summary", commit.version)
     return run_analysis(spark, stored, f"{run}/reports").select("report", "rows")

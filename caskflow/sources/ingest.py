@@ -5,7 +5,9 @@ so named, becomes a Parquet table
 named after the file stem under a target folder. Other suffixes and sub-folders are
 ignored; Spark's file listing also skips empty files and names starting with ``_`` or
 ``.``. A table that already exists is left untouched and reported 'skipped', so a rerun
-after a stop loads only what is missing. A file that cannot be read or cast is reported
+after a stop loads only what is missing. A folder left behind by a load interrupted
+mid-write is not a readable table and is not overwritten: its file is reported
+'failed' until the folder is cleared. A file that cannot be read or cast is reported
 'failed' with its error, and the other files still load. Each table is one distributed
 read-and-write job; rows never pass through the driver, and the row count is observed
 during the write rather than by a second pass.

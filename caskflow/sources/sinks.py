@@ -17,7 +17,7 @@ import time
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from caskflow.schemas import SUMMARY, SUMMARY_KEY, TEXT_WIDTH
@@ -48,7 +48,7 @@ def store_summary(
     location: str,
     volume_failures: DataFrame | None = None,
     strict: bool = False,
-) -> DataFrame:
+) -> Row:
     """Write ``summary`` as a new version at ``location`` and commit it.
 
     Returns the commit row: version, rows written, key violations, values longer
@@ -80,11 +80,18 @@ def store_summary(
     violations, long_text = int(checked["violations"]), int(checked["long_text"])
     bad_volumes = int(checked["bad_volumes"]) if volume_failures is not None else None
     accepted = not (strict and (violations or long_text))
-    commit = spark.createDataFrame(
-        [(version, rows, violations, long_text, bad_volumes, time.monotonic() - start, accepted)],
-        COMMIT_SCHEMA,
+    commit = Row(
+        version=version,
+        rows=rows,
+        key_violations=violations,
+        long_text=long_text,
+        volume_failures=bad_volumes,
+        seconds=time.monotonic() - start,
+        accepted=accepted,
+    )
+    spark.createDataFrame([commit], COMMIT_SCHEMA).write.mode("append").parquet(
+        f"{location}/commits"
     )
-    commit.write.mode("append").parquet(f"{location}/commits")
     if not accepted:
         raise SummaryRejected(
             f"summary {version}: {violations} key violations, {long_text} over-long values"
@@ -92,6 +99,11 @@ def store_summary(
     return commit
 
 
+def read_version(spark: SparkSession, location: str, version: str) -> DataFrame:
+    """One stored version of the summary."""
+    return spark.read.schema(SUMMARY).parquet(f"{location}/versions/version={version}")
+
+
 def current_version(spark: SparkSession, location: str) -> str:
     """The newest accepted version at ``location``."""
     row = (

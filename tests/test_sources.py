@@ -32,7 +32,7 @@ def test_clustered_copies_keep_every_row(spark, sf0001):
 def test_summary_store_keeps_last_good_version(spark, sf0001):
     loc = tempfile.mkdtemp()
     s = vendor_summary(load_tables(spark, sf0001))
-    first = sinks.store_summary(spark, s, loc).first()
+    first = sinks.store_summary(spark, s, loc)
     assert first.accepted and first.rows == s.count()
     doubled = s.unionByName(s.limit(1))
     with pytest.raises(sinks.SummaryRejected):
