@@ -41,6 +41,7 @@ def test_only_top_level_lower_case_csv(spark):
 
 def test_quoting_and_missing_tokens(spark):
     src, dst = tempfile.mkdtemp(), tempfile.mkdtemp()
+    # Quoting and missing-value cases, made up for the test.
     _write(src, "t.csv", 'id,name,amount\n1,"say ""hi"", ok",NA\n2,  padded  ,N/A\n3,null,\n4,NaN,7\n')
     ingest_csv_folder(spark, src, dst, {"t": SCHEMA})
     rows = sorted(spark.read.parquet(f"{dst}/t").collect())
@@ -51,6 +52,7 @@ def test_quoting_and_missing_tokens(spark):
 def test_existing_table_skipped_and_bad_file_fails(spark):
     src, dst = tempfile.mkdtemp(), tempfile.mkdtemp()
     _write(src, "good.csv", "id,name,amount\n1,x,2.5\n2,y,3\n")
+    # A deliberately malformed file, made up for the test.
     _write(src, "bad.csv", "id,name,amount\n1,x,not-a-number\n")
     first = _report(ingest_csv_folder(spark, src, dst, {"good": SCHEMA, "bad": SCHEMA}))
     assert first == {"good": (2, "loaded"), "bad": (0, "failed")}

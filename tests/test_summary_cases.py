@@ -8,6 +8,7 @@ from caskflow.plans import checks, reports
 from caskflow.plans.summary import profitable_rows, vendor_summary, vendor_summary_paid
 from tests.helpers import tables
 
+# Vendors, brands and amounts below are made up for the test.
 PRICES = [
     dict(VendorNumber=1, Brand=10, Price=15, PurchasePrice=10, Volume="750"),
     dict(VendorNumber=1, Brand=20, Price=30, PurchasePrice=20, Volume="1000"),
