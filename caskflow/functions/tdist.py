@@ -1,8 +1,9 @@
 """Student's t distribution for confidence intervals and Welch's test.
 
-Spark has no t distribution, so the two functions it needs are written here in NumPy
-and exposed as Arrow-batched pandas UDFs. They only ever see one row per group of an
-already aggregated result (moments per cohort), never raw rows.
+Spark has no t quantile function, so it is written here in NumPy and exposed as an
+Arrow-batched pandas UDF. It only ever sees one row per group of an already
+aggregated result (moments per cohort), never raw rows. The tail probability is also
+available here for checking; queries compute it JVM-side.
 
 The two-sided tail probability is the regularised incomplete beta function
 I(dof / (dof + t^2); dof/2, 1/2), evaluated by its continued fraction.
@@ -123,13 +124,6 @@ def t_quantiles(prob, dof, iterations: int = 200):
     return out
 
 
-@F.pandas_udf(T.DoubleType())
-def t_two_sided_p(t: pd.Series, dof: pd.Series) -> pd.Series:
-    """Column form of :func:`t_two_sided_p_values`; null in, null out."""
-    values = t_two_sided_p_values(t.astype(float).to_numpy(), dof.astype(float).to_numpy())
-    return pd.Series(values).where(~np.isnan(values), None)
-
-
 @F.pandas_udf(T.DoubleType())
 def t_quantile(prob: pd.Series, dof: pd.Series) -> pd.Series:
     """Column form of :func:`t_quantiles`; null in, null out."""
