@@ -1,131 +1,52 @@
-"""Student's t distribution for confidence intervals and Welch's test.
+"""Student's t distribution as Spark column expressions.
 
-Spark has no t quantile function, so it is written here in NumPy and exposed as an
-Arrow-batched pandas UDF. It only ever sees one row per group of an already
-aggregated result (moments per cohort), never raw rows. The tail probability is also
-available here for checking; queries compute it JVM-side.
+Spark has no t distribution function. Both quantities needed here rest on the
+regularised incomplete beta function I_x(a, b), which Spark reaches through its
+built-in ``reflect`` on the commons-math3 library bundled with Spark, so the work stays
+in the JVM and needs no Python on the executors:
 
-The two-sided tail probability is the regularised incomplete beta function
-I(dof / (dof + t^2); dof/2, 1/2), evaluated by its continued fraction.
+- two-sided tail probability: P(|T| >= |t|) = I(dof / (dof + t^2); dof/2, 1/2)
+- quantile: bisection on x for I_x(dof/2, 1/2) = 2 (1 - p), then t = sqrt(dof (1 - x) / x)
+
+These are evaluated on one row per group of an already aggregated result.
 """
 
 from __future__ import annotations
 
-import math
-
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Ship this module's code with the UDFs, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_TINY = 1e-300
-
-
-def _lgamma(x):
-    """log Gamma, element by element."""
-    x = np.asarray(x, dtype=float)
-    return np.array([math.lgamma(v) for v in x.ravel()], dtype=float).reshape(x.shape)
-
 
-def _beta_continued_fraction(a, b, x, max_terms: int = 400, eps: float = 1e-16):
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < _TINY, _TINY, d)
-    d = 1.0 / d
-    h = d.copy()
-    for m in range(1, max_terms + 1):
-        m2 = 2.0 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < _TINY, _TINY, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < _TINY, _TINY, c)
-        d = 1.0 / d
-        h = h * d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < _TINY, _TINY, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < _TINY, _TINY, c)
-        d = 1.0 / d
-        step = d * c
-        h = h * step
-        if np.all(np.abs(step - 1.0) < eps):
-            break
-    return h
+BISECTION_STEPS = 200
 
 
-def regularized_incomplete_beta(a, b, x):
-    """I_x(a, b) for arrays of a, b > 0 and 0 <= x <= 1."""
-    a = np.asarray(a, dtype=float)
-    b = np.asarray(b, dtype=float)
-    x = np.asarray(x, dtype=float)
-    a, b, x = np.broadcast_arrays(a, b, x)
-    out = np.where(x <= 0.0, 0.0, 1.0)
-    inside = (x > 0.0) & (x < 1.0)
-    if not np.any(inside):
-        return out
-    ai, bi, xi = a[inside], b[inside], x[inside]
-    log_front = (
-        _lgamma(ai + bi) - _lgamma(ai) - _lgamma(bi) + ai * np.log(xi) + bi * np.log1p(-xi)
-    )
-    front = np.exp(log_front)
-    direct = xi < (ai + 1.0) / (ai + bi + 2.0)
-    value = np.where(
-        direct,
-        front * _beta_continued_fraction(ai, bi, xi) / ai,
-        1.0 - front * _beta_continued_fraction(bi, ai, 1.0 - xi) / bi,
-    )
-    out = out.astype(float)
-    out[inside] = value
-    return out
+def regularized_beta(x: Column, a: Column, b: Column) -> Column:
+    """I_x(a, b), the regularised incomplete beta function."""
+    return F.reflect(
+        F.lit("org.apache.commons.math3.special.Beta"),
+        F.lit("regularizedBeta"),
+        x.cast("double"),
+        a.cast("double"),
+        b.cast("double"),
+    ).cast("double")
 
 
-def t_two_sided_p_values(t, dof):
-    """P(|T| >= |t|) for Student's t with ``dof`` degrees of freedom (NaN stays NaN)."""
-    t = np.asarray(t, dtype=float)
-    dof = np.asarray(dof, dtype=float)
-    valid = np.isfinite(t) & np.isfinite(dof) & (dof > 0)
-    out = np.full(np.broadcast(t, dof).shape, np.nan)
-    if np.any(valid):
-        tv, dv = np.broadcast_arrays(t, dof)
-        tv, dv = tv[valid], dv[valid]
-        out[valid] = regularized_incomplete_beta(dv / 2.0, 0.5, dv / (dv + tv * tv))
-    return out
+def t_two_sided_p_value(t: Column, dof: Column) -> Column:
+    """P(|T| >= |t|) for Student's t with ``dof`` degrees of freedom."""
+    return regularized_beta(dof / (dof + t * t), dof / 2.0, F.lit(0.5))
 
 
-def t_quantiles(prob, dof, iterations: int = 200):
-    """The prob-quantile of Student's t for 0.5 < prob < 1, by bisection on I_x."""
-    prob = np.asarray(prob, dtype=float)
-    dof = np.asarray(dof, dtype=float)
-    prob, dof = np.broadcast_arrays(prob, dof)
-    valid = np.isfinite(dof) & (dof > 0) & (prob > 0.5) & (prob < 1.0)
-    out = np.full(prob.shape, np.nan)
-    if not np.any(valid):
-        return out
-    p, v = prob[valid], dof[valid]
-    target = 2.0 * (1.0 - p)  # I_x(v/2, 1/2) at x = v / (v + t^2)
-    lo = np.zeros_like(p)
-    hi = np.ones_like(p)
-    for _ in range(iterations):
-        mid = 0.5 * (lo + hi)
-        below = regularized_incomplete_beta(v / 2.0, 0.5, mid) < target
-        lo = np.where(below, mid, lo)
-        hi = np.where(below, hi, mid)
-    x = 0.5 * (lo + hi)
-    out[valid] = np.sqrt(v * (1.0 - x) / x)
-    return out
+def t_quantile(prob: Column, dof: Column) -> Column:
+    """The ``prob``-quantile of Student's t for 0.5 < prob < 1; null when dof <= 0."""
+    target = (F.lit(1.0) - prob) * 2.0
 
+    def step(acc: Column, _: Column) -> Column:
+        mid = (acc["lo"] + acc["hi"]) / 2.0
+        below = regularized_beta(mid, dof / 2.0, F.lit(0.5)) < target
+        return F.when(below, F.struct(mid.alias("lo"), acc["hi"].alias("hi"))).otherwise(
+            F.struct(acc["lo"].alias("lo"), mid.alias("hi"))
+        )
 
-@F.pandas_udf(T.DoubleType())
-def t_quantile(prob: pd.Series, dof: pd.Series) -> pd.Series:
-    """Column form of :func:`t_quantiles`; null in, null out."""
-    values = t_quantiles(prob.astype(float).to_numpy(), dof.astype(float).to_numpy())
-    return pd.Series(values).where(~np.isnan(values), None)
+    start = F.struct(F.lit(0.0).alias("lo"), F.lit(1.0).alias("hi"))
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(BISECTION_STEPS)), start, step)
+    x = (found["lo"] + found["hi"]) / 2.0
+    return F.when(dof > 0, F.sqrt(dof * (F.lit(1.0) - x) / x))

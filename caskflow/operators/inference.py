@@ -1,32 +1,17 @@
 """Confidence intervals and Welch's t-test from aggregated moments.
 
 Spark aggregates count, mean and sample variance per group in one pass; the t
-distribution then sees one row per group. The two-sided p-value is the regularised
-incomplete beta function I(dof / (dof + t^2); dof/2, 1/2), called JVM-side through
-``reflect`` on the commons-math3 library that ships with Spark; the t quantile for the
-intervals comes from :mod:`caskflow.functions.tdist`.
+distribution (see :mod:`caskflow.functions.tdist`) then sees one row per group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskflow.functions.tdist import t_quantile
-
-
-def t_two_sided_p_value(t: Column, dof: Column) -> Column:
-    """P(|T| >= |t|) for Student's t with ``dof`` degrees of freedom, as a column."""
-    x = dof / (dof + t * t)
-    return F.reflect(
-        F.lit("org.apache.commons.math3.special.Beta"),
-        F.lit("regularizedBeta"),
-        x.cast("double"),
-        (dof / 2.0).cast("double"),
-        F.lit(0.5).cast("double"),
-    ).cast("double")
+from caskflow.functions.tdist import t_quantile, t_two_sided_p_value
 
 
 def moments_row(df: DataFrame, group: str, value: str, groups: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from caskflow import jobs
-from caskflow.functions.tdist import t_quantiles, t_two_sided_p_values
+from tests.numpy_t import t_quantiles, t_two_sided_p_values
 from caskflow.plans import profiles, reports
 from caskflow.plans.summary import vendor_summary
 from caskflow.sources.tables import load_tables

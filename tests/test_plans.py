@@ -1,7 +1,7 @@
 """Physical plans stay distributed: no cartesian products or nested-loop joins, no
-row-at-a-time Python, Arrow Python only for the t distribution, and every gather into
-one partition is fed by an aggregate or a limit, so it carries few rows. Filters and
-column choices reach the Parquet scans."""
+Python evaluation at all, and every gather into one partition is fed by an aggregate
+or a limit, so it carries few rows. Filters and column choices reach the Parquet
+scans."""
 
 import re
 
@@ -17,7 +17,6 @@ JOBS = sorted(
     if not n.startswith("_") and callable(getattr(jobs, n))
     and getattr(getattr(jobs, n), "__module__", "") == "caskflow.jobs"
 )
-USES_T_DISTRIBUTION = {"cohort_margin_intervals", "cohort_margin_test", "analysis_report"}
 PASS_THROUGH = ("AQEShuffleRead", "ShuffleQueryStage", "Sort ", "Project ", "Filter ", "InputAdapter",
                 "WholeStageCodegen", "ColumnarToRow", "Exchange SinglePartition")
 SMALL_INPUTS = ("HashAggregate", "ObjectHashAggregate", "SortAggregate", "TakeOrderedAndProject",
@@ -51,9 +50,7 @@ def test_plan_stays_distributed(spark, sf0001, name):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "BatchEvalPython" not in plan
-    if name not in USES_T_DISTRIBUTION:
-        assert "ArrowEvalPython" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert _gathers_few_rows(plan.splitlines()) == []
 
 

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from caskflow.functions.labels import compact_amount
-from caskflow.functions.tdist import t_quantiles, t_two_sided_p_values
+from caskflow.functions.tdist import t_quantile, t_two_sided_p_value
+from tests.numpy_t import t_quantiles, t_two_sided_p_values
 from caskflow.operators.inference import mean_confidence_interval, welch_t_test
 from caskflow.operators.profiling import box_stats, correlation_matrix, histogram, kernel_density
 from caskflow.operators.quantiles import exact_quantiles
@@ -131,10 +132,17 @@ def test_correlation_matches_pandas(spark):
             assert got[(a, b)] == pytest.approx(expected.loc[a, b], abs=1e-9)
 
 
-def test_t_distribution():
-    q = t_quantiles(0.975, np.array([1, 2, 4, 10, 1000]))
-    assert q == pytest.approx([12.706205, 4.302653, 2.776445, 2.228139, 1.962339], abs=1e-6)
+def test_t_distribution(spark):
+    expected = [12.706205, 4.302653, 2.776445, 2.228139, 1.962339]
+    dofs = [1.0, 2.0, 4.0, 10.0, 1000.0]
+    assert t_quantiles(0.975, np.array(dofs)) == pytest.approx(expected, abs=1e-6)
+    df = spark.createDataFrame([(d,) for d in dofs], "dof double")
+    got = [r[0] for r in df.select(t_quantile(F.lit(0.975), F.col("dof"))).collect()]
+    assert got == pytest.approx(expected, abs=1e-6)
+    assert got == pytest.approx(list(t_quantiles(0.975, np.array(dofs))), rel=1e-9)
     assert t_two_sided_p_values(np.array([-1.897367]), np.array([5.882353]))[0] == pytest.approx(0.107531, abs=1e-6)
+    p = spark.range(1).select(t_two_sided_p_value(F.lit(-1.897367), F.lit(5.882353))).first()[0]
+    assert p == pytest.approx(0.107531, abs=1e-6)
 
 
 def test_interval_and_welch(spark):
