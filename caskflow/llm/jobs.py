@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskflow.llm.exact_dedup import exact_copies
+from caskflow.llm.labelled import held_out
 from caskflow.llm.mixing import mix_sources, taken_words
 from caskflow.llm.packing import pack_pieces
 from caskflow.llm.tokens import token_pieces
+from caskflow.llm.toxicity import fit_toxicity, toxicity_scores
 from caskflow.sources.tables import read_table
 
 
@@ -26,3 +28,15 @@ def pack_into_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed 2048-token sequences."""
     pieces = token_pieces(spark, read_table(spark, folder, "documents"))
     return pack_pieces(spark, pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def score_toxicity(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """Toxicity of every document by a network fitted to the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    network = fit_toxicity(docs, read_table(spark, folder, "labels"))
+    return toxicity_scores(spark, docs, network).select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= threshold).cast("int").alias("predicted"),
+    )
