@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caskflow.llm.exact_dedup import exact_copies
 from caskflow.llm.labelled import held_out
 from caskflow.llm.mixing import mix_sources, taken_words
+from caskflow.llm.near_dedup import near_copies
 from caskflow.llm.packing import pack_pieces
 from caskflow.llm.tokens import token_pieces
 from caskflow.llm.toxicity import fit_toxicity, toxicity_scores
@@ -40,3 +41,8 @@ def score_toxicity(spark: SparkSession, folder: str, threshold: float = 0.3) ->
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= threshold).cast("int").alias("predicted"),
     )
+
+
+def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that each document belongs to."""
+    return near_copies(spark, read_table(spark, folder, "documents"))
