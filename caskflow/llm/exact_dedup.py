@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caskflow.llm.documents import drop_documents
 from caskflow.llm.words import SEPARATORS, text_or_empty
 from caskflow.session import materialize
 
@@ -139,5 +140,4 @@ def exact_copies(spark: SparkSession, docs: DataFrame, broadcast_rows: int = 1_0
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that are copies of a kept one; all columns stay."""
-    dropped = exact_copies(spark, docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    return drop_documents(spark, docs, exact_copies(spark, docs).where(~F.col("kept")))

@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caskflow.llm.chat import conversation_digests, format_conversations
 from caskflow.llm.exact_dedup import exact_copies
 from caskflow.llm.labelled import held_out
 from caskflow.llm.mixing import mix_sources, taken_words
 from caskflow.llm.near_dedup import near_copies
 from caskflow.llm.packing import pack_pieces
+from caskflow.llm.quality_classifier import fit_quality, quality_scores
+from caskflow.llm.quality_rules import judge_quality
+from caskflow.llm.token_counts import token_counts
 from caskflow.llm.tokens import token_pieces
 from caskflow.llm.toxicity import fit_toxicity, toxicity_scores
+from caskflow.llm.url_filter import judge_urls
 from caskflow.sources.tables import read_table
 
 
@@ -46,3 +51,35 @@ def score_toxicity(spark: SparkSession, folder: str, threshold: float = 0.3) ->
 def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies that each document belongs to."""
     return near_copies(spark, read_table(spark, folder, "documents"))
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Text measures of every document and whether the quality rules keep it."""
+    return judge_quality(spark, read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def format_chats(conversations: DataFrame) -> DataFrame:
+    """What reads back from the training text of each conversation."""
+    return conversation_digests(format_conversations(conversations))
+
+
+def score_quality(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
+    """Quality of every document by a classifier fitted to the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_quality(docs, read_table(spark, folder, "labels"))
+    return quality_scores(spark, docs, model).select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        F.col("quality").alias("score"),
+        (F.col("quality") >= threshold).cast("int").alias("predicted"),
+    )
+
+
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and word pieces of every document."""
+    return token_counts(spark, read_table(spark, folder, "documents"))
+
+
+def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The rule and verdict for every page's URL."""
+    return judge_urls(spark, read_table(spark, folder, "pages"))

@@ -18,9 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskflow.llm.labelled import held_out, labelled_sample
+from caskflow.llm.labelled import calibrate, held_out, labelled_sample, sigmoid
 from caskflow.llm.words import GrowingArray, WordRows, text_or_empty
-from caskflow.session import materialize
 
 WINDOW = 24
 STRIDE = 16
@@ -30,10 +29,6 @@ CACHED_WORDS = 200_000
 BLOCK = 1024  # windows that are scored together
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
-
-
 def word_inputs(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bucket of each word, buckets of all character trigrams, and trigrams per word.
 
@@ -281,21 +276,6 @@ class Trainer:
         return self.network
 
 
-def calibrate(scores: np.ndarray, labels: np.ndarray, share: float) -> tuple[float, float]:
-    """Slope and offset that turn scores into log-odds of label 1, by regularised logistic
-    regression, where ``share`` of all documents have label 1."""
-    weight = np.where(labels == 1, share / max(1, (labels == 1).sum()), (1 - share) / max(1, (labels == 0).sum()))
-    weight *= len(labels)
-    x = np.column_stack([scores, np.ones(len(scores))])
-    beta = np.array([1.0, 0.0])
-    for _ in range(50):
-        p = sigmoid(x @ beta)
-        slope = x.T @ (weight * (p - labels)) + [beta[0] - 1, 0.0]
-        curve = (x * (weight * p * (1 - p))[:, None]).T @ x + np.diag([1.0, 1e-3])
-        beta = beta - np.clip(np.linalg.solve(curve, slope), -1, 1)
-    return float(max(beta[0], 1e-3)), float(beta[1])
-
-
 class Scorer:
     """Scores whole texts in a task; distinct words are projected once."""
 
@@ -375,8 +355,16 @@ def toxicity_scores(spark: SparkSession, docs: DataFrame, network: Network) -> D
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """``docs`` without the documents that score ``threshold`` or more; all columns stay."""
-    network = fit_toxicity(docs, labels)
-    scores = materialize(spark, toxicity_scores(spark, docs, network), "toxicity")
-    toxic = scores.where(F.col("toxicity") >= threshold).select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti")
+    """``docs`` without the documents that score ``threshold`` or more; all columns stay.
+
+    Rows are scored and filtered in one pass, so no text is shuffled."""
+    shared = spark.sparkContext.broadcast(fit_toxicity(docs, labels))
+    at = docs.columns.index("text")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(shared.value)
+        for batch in batches:
+            texts = [t or b"" for t in batch.column(at).cast(pa.binary()).to_pylist()]
+            yield batch.filter(pa.array(scorer.scores(texts) < threshold))
+
+    return docs.mapInArrow(clean, docs.schema)
