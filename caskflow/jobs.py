@@ -9,9 +9,10 @@ write under a fresh folder inside ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caskflow.operators.profiling import numeric_columns
-from caskflow.plans import checks, profiles, reports, spotcheck, summary, trends
+from caskflow.plans import checks, invoices, profiles, reports, spotcheck, summary, trends
 from caskflow.session import materialize, new_run_dir
 from caskflow.sources import catalog, layout, sinks
 from caskflow.sources.tables import load_tables, read_table
@@ -322,7 +323,7 @@ def write_clustered(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stream_totals(spark, folder, table, build, keys, purpose):
     run = new_run_dir(spark, purpose)
-    stream = changelog.read_stream(spark, folder, table, file_glob=f"{table}.parquet")
+    stream = changelog.read_table_stream(spark, folder, table)
     query = changelog.start_update_stream(build(stream), f"{run}/changes", f"{run}/checkpoint")
     changelog.run_to_end(query)
     return changelog.latest_per_key(spark, f"{run}/changes", keys)
@@ -351,9 +352,7 @@ def sales_stream_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
 def sales_stream_late_lines(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "sales_stream_late_lines")
     sink = lateness.LateLineSink(spark, f"{run}/state")
-    stream = lateness.with_feed_position(
-        changelog.read_stream(spark, folder, "retail_sales", file_glob="retail_sales.parquet")
-    )
+    stream = lateness.with_feed_position(changelog.read_table_stream(spark, folder, "retail_sales"))
     query = (
         stream.writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{run}/checkpoint")
@@ -364,11 +363,22 @@ def sales_stream_late_lines(spark: SparkSession, folder: str) -> DataFrame:
     return sink.result()
 
 
+# Invoices -------------------------------------------------------------------------
+
+def vendor_payment_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return invoices.vendor_payment_lag(read_table(spark, folder, "vendor_invoice"))
+
+
+def net_profit_by_vendor_brand(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return invoices.net_profit_by_vendor_brand(t.purchases, t.retail_sales, t.vendor_invoice)
+
+
 # Whole analysis -------------------------------------------------------------------
 
 def analysis_report(spark: SparkSession, folder: str) -> DataFrame:
     """Store the summary, run every report over the stored copy, and return the
-    (report, rows) inventory of what was written."""
+    (report, rows, path) inventory of what was written."""
     from caskflow.plans.analysis import run_analysis
 
     tables = load_tables(spark, folder)
@@ -380,4 +390,6 @@ def analysis_report(spark: SparkSession, folder: str) -> DataFrame:
         volume_failures=checks.volume_parse_failures(tables.purchase_prices),
     )
     stored = sinks.read_version(spark, f"{run}/summary", commit.version)
-    return run_analysis(spark, stored, f"{run}/reports").select("report", "rows")
+    return run_analysis(spark, stored, f"{run}/reports").select(
+        "report", "rows", F.concat(F.lit(f"{run}/reports/"), F.col("report")).alias("path")
+    )

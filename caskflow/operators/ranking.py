@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caskflow.session import materialize
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -25,11 +27,16 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """Rank every row 1..n by ``order`` (which must break ties) without a global window."""
-    placed = (
+    """Rank every row 1..n by ``order`` (which must break ties) without a global window.
+
+    The sorted rows are stored once with their partition and position: a second sort could
+    cut its partitions elsewhere, and the row counts would not fit the positions."""
+    placed = materialize(
+        df.sparkSession,
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
+        .withColumn("_row", F.monotonically_increasing_id()),
+        "ranked",
     )
     sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: small whatever the data size.

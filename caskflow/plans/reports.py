@@ -8,7 +8,7 @@ held in scalar subqueries, so every task reads them without a driver round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskflow.functions.labels import compact_amount
@@ -39,6 +39,11 @@ def vendor_totals(summary: DataFrame) -> DataFrame:
     )
 
 
+def unrounded_mean(column: str) -> Column:
+    """Mean of a decimal column as a double; ``avg`` would round it to the decimal's scale."""
+    return F.try_divide(F.sum(column).cast("double"), F.count(column).cast("double"))
+
+
 def brand_performance(summary: DataFrame) -> DataFrame:
     """Sales total and unweighted mean profit margin per brand over profitable rows."""
     return (
@@ -46,7 +51,7 @@ def brand_performance(summary: DataFrame) -> DataFrame:
         .groupBy("Brand")
         .agg(
             F.sum("TotalSalesDollars").alias("TotalSalesDollars"),
-            F.avg("ProfitMargin").cast("double").alias("ProfitMargin"),
+            unrounded_mean("ProfitMargin").alias("ProfitMargin"),
         )
     )
 
@@ -256,7 +261,7 @@ def low_turnover_vendors(summary: DataFrame, k: int = 10, below: float = 1.0) ->
         profitable_rows(summary)
         .where((F.col("StockTurnOver") < F.lit(below)) & F.col("VendorName").isNotNull())
         .groupBy("VendorName")
-        .agg(F.avg("StockTurnOver").cast("double").alias("StockTurnOver"))
+        .agg(unrounded_mean("StockTurnOver").alias("StockTurnOver"))
     )
     top = top_k(slow, k, [F.col("StockTurnOver").asc_nulls_last(), F.col("VendorName").asc()])
     return top.select("rank", "VendorName", "StockTurnOver")

@@ -17,7 +17,7 @@ import time
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caskflow.schemas import SUMMARY, SUMMARY_KEY, TEXT_WIDTH
@@ -125,6 +125,18 @@ def read_summary(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def summary_versions(spark: SparkSession, location: str) -> DataFrame:
+    """Every build in the commit log, refused ones too: version (1 for the oldest), rows,
+    key_violations and accepted. The log has one row per build."""
+    order = Window.orderBy("stamp")
+    return (
+        spark.read.schema(COMMIT_SCHEMA)
+        .parquet(f"{location}/commits")
+        .withColumnRenamed("version", "stamp")
+        .select(F.row_number().over(order).cast("long").alias("version"), "rows", "key_violations", "accepted")
+    )
+
+
 def write_quarantine(df: DataFrame, location: str) -> str:
     """Append rejected rows to a quarantine table under a new batch folder; returns it."""
     path = f"{location}/batch={_new_version()}"

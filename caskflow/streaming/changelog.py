@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from caskflow.schemas import RAW_SCHEMAS
+from caskflow.sources.tables import table_path
 
 EPOCH = "batch_id"
 
@@ -33,6 +34,16 @@ def read_stream(
     return reader.load(folder)
 
 
+def read_table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Stream a stored table, ``folder/NAME.parquet``, be it one file or a folder of part
+    files. Only the first file's name is looked at, not its content."""
+    path = table_path(folder, table)
+    first = spark.read.format("binaryFile").load(path).select("path").first()
+    if first and first["path"].endswith(f"/{table}.parquet"):
+        return read_stream(spark, folder, table, file_glob=f"{table}.parquet")
+    return read_stream(spark, path, table)
+
+
 def append_batch(batch: DataFrame, batch_id: int, sink: str) -> None:
     """Append one micro-batch's rows to the change log, in a folder of its own id."""
     tagged = batch.withColumn(EPOCH, F.lit(batch_id).cast("long"))

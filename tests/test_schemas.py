@@ -5,7 +5,7 @@ import pytest
 from caskflow import jobs
 
 EXPECTED = {
-    "analysis_report": "struct<report:string,rows:bigint>",
+    "analysis_report": "struct<report:string,rows:bigint,path:string>",
     "approx_describe_raw_sales": (
         "struct<column:string,count:bigint,mean:double,std:double,min:double,"
         "p25:double,p50:double,p75:double,max:double>"

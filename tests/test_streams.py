@@ -75,3 +75,16 @@ def test_late_lines_in_feed_order(spark):
         flagged = lateness.flag_late_lines(df, None, 7, block_rows=block)
         got = {(r.month, r.late_lines, r.max_delay_days) for r in lateness.late_lines_by_month(flagged).collect()}
         assert got == {(d(2026, 1, 1), 2, 27)}
+
+
+def test_streams_read_a_table_of_several_files(spark, sf0001):
+    from caskflow import jobs
+
+    folder = tempfile.mkdtemp()
+    for name in ("retail_sales", "purchases", "vendor_invoice"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (jobs.sales_stream_vendor_brand_totals, jobs.purchases_stream_vendor_brand_totals,
+                jobs.invoice_stream_freight_by_vendor, jobs.sales_stream_monthly_totals):
+        one, several = job(spark, sf0001), job(spark, folder)
+        assert one.exceptAll(several).isEmpty() and several.exceptAll(one).isEmpty()
+    assert jobs.sales_stream_late_lines(spark, folder).count() >= 0
