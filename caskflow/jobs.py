@@ -315,8 +315,9 @@ def write_clustered(spark: SparkSession, folder: str) -> DataFrame:
 
     location = new_run_dir(spark, "clustered")
     prefix = f"clustered_{uuid.uuid4().hex[:12]}_"
-    names = layout.write_clustered(spark, load_tables(spark, folder), location, prefix)
-    return layout.clustered_row_counts(spark, names)
+    tables = load_tables(spark, folder)
+    names = layout.write_clustered(spark, tables, location, prefix)
+    return layout.clustered_row_counts(spark, names, tables)
 
 
 # Streams --------------------------------------------------------------------------

@@ -7,6 +7,8 @@ that reads the copies joins and aggregates purchases, prices and sales on
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,13 +49,16 @@ def write_clustered(
     return names
 
 
-def clustered_row_counts(spark: SparkSession, names: dict[str, str]) -> DataFrame:
-    """(table, rows) read back from the clustered copies."""
-    parts = [
-        spark.table(full).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
-        for name, full in names.items()
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def clustered_row_counts(
+    spark: SparkSession, names: dict[str, str], tables: ProcurementTables
+) -> DataFrame:
+    """(table, rows) read back from the clustered copies; fails where a copy has more or
+    fewer rows than its source."""
+    count = F.count(F.lit(1)).alias("rows")
+    parts = []
+    for name, full in names.items():
+        source = getattr(tables, name).agg(count).scalar()
+        differs = F.raise_error(F.lit(f"the clustered copy of {name} differs from its source in rows"))
+        rows = F.when(F.col("rows") == source, F.col("rows")).otherwise(differs.cast("long"))
+        parts.append(spark.table(full).agg(count).select(F.lit(name).alias("table"), rows.alias("rows")))
+    return reduce(DataFrame.unionByName, parts)
