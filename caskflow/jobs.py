@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskflow.operators.profiling import numeric_columns
-from caskflow.plans import checks, invoices, profiles, reports, spotcheck, summary, trends
+from caskflow.plans import checks, demand, invoices, profiles, reports, spotcheck, stock, summary, trends
 from caskflow.session import materialize, new_run_dir
 from caskflow.sources import catalog, layout, sinks
 from caskflow.sources.tables import load_tables, read_table
@@ -375,6 +375,24 @@ def net_profit_by_vendor_brand(spark: SparkSession, folder: str) -> DataFrame:
     return invoices.net_profit_by_vendor_brand(t.purchases, t.retail_sales, t.vendor_invoice)
 
 
+# Stock and demand -----------------------------------------------------------------
+
+def stock_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.stock_ageing(read_table(spark, folder, "purchases"), read_table(spark, folder, "retail_sales"))
+
+
+def reorder_points(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.reorder_points(read_table(spark, folder, "purchases"), read_table(spark, folder, "retail_sales"))
+
+
+def sales_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.sales_seasonality(read_table(spark, folder, "retail_sales"))
+
+
+def brand_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.brand_demand_forecast(read_table(spark, folder, "retail_sales"))
+
+
 # Whole analysis -------------------------------------------------------------------
 
 def analysis_report(spark: SparkSession, folder: str) -> DataFrame:
