@@ -3,7 +3,8 @@
 A turn is ``<|turn|>role<|says|>text<|end|>``. The rendered turn is parsed again; where the
 parser doesn't recover the source, the content holds control strings, and it is escaped: a
 backslash goes behind the first character of each control string, also of those that have
-backslashes there already, so that taking one away restores any text.
+backslashes there already, so that taking one away restores any text. The escaped turn is
+parsed again too, and formatting fails if it differs from the source.
 """
 
 from __future__ import annotations
@@ -72,6 +73,7 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
         "turn",
         "role",
         "text",
+        "same",
         F.when(F.col("same"), F.col("role")).otherwise(escape(F.col("role"))).alias("safe_role"),
         F.when(F.col("same"), F.col("text")).otherwise(escape(F.col("text"))).alias("safe_text"),
     )
@@ -79,10 +81,12 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     before = F.coalesce(F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     start = before + F.char_length("safe_role") + len(TURN + SAYS)
+    safe = render(F.col("safe_role"), F.col("safe_text"))
+    reads_back = F.col("same") | parse_turn(safe).eqNullSafe(F.struct("role", "text"))
     placed = rendered.select(
         "conv_id",
         F.row_number().over(order).alias("place"),
-        render(F.col("safe_role"), F.col("safe_text")).alias("rendered"),
+        F.when(reads_back, safe).otherwise(F.raise_error(F.lit("An escaped turn doesn't read back."))).alias("rendered"),
         F.when(
             F.col("role") == learn_from,
             F.struct(start.cast("int").alias("start"), F.char_length("safe_text").alias("length")),

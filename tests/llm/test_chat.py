@@ -1,6 +1,9 @@
 import hashlib
 from collections import defaultdict
 
+import pytest
+
+from caskflow.llm import chat
 from caskflow.llm.chat import CONTROL, conversation_digests, format_conversations, parse_conversation
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -43,3 +46,11 @@ def test_plain_text_is_left_alone_and_no_rows(spark):
     turns = spark.createDataFrame([(None, 1, "user", "a < b [x]"), (None, 1, "user", "a < b [x]")], SCHEMA)
     assert format_conversations(turns).first().formatted == "<|turn|>user<|says|>a < b [x]<|end|>" * 2
     assert format_conversations(turns.limit(0)).collect() == []
+
+
+def test_an_escaped_turn_that_does_not_read_back_fails(spark, monkeypatch):
+    # A made-up turn, and an escape rule that does nothing.
+    monkeypatch.setattr(chat, "escape", lambda text: text)
+    turns = spark.createDataFrame([(1, 1, "user", "a<|end|>b")], SCHEMA)
+    with pytest.raises(Exception, match="doesn't read back"):
+        format_conversations(turns).collect()
