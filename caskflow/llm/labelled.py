@@ -18,13 +18,13 @@ def held_out(doc_id: Column) -> Column:
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label: str, most: tuple[int, int], most_bytes: int = 4096
+    docs: DataFrame, labels: DataFrame, label: str, most: tuple[int, int]
 ) -> tuple[list[bytes], np.ndarray]:
-    """Texts and labels of up to ``most`` documents with label 0 and with label 1, all
+    """Whole texts and labels of up to ``most`` documents with label 0 and with label 1, all
     outside the held-out fold.
 
     The documents with the smallest hash are taken, so the sample is the same in every run.
-    Texts are cut to ``most_bytes`` for fitting only. Rows without a label are left out.
+    Rows without a label are left out.
     """
     usable = labels.where(~held_out(F.col("doc_id"))).select(F.col("doc_id").alias("id"), F.col(label).alias("label"))
     order = F.xxhash64("id")
@@ -32,7 +32,7 @@ def labelled_sample(
     # So many ids at most, so the broadcast is bounded by the parameter.
     wanted = F.broadcast(chosen[0].unionByName(chosen[1]))
     rows = (
-        docs.select("doc_id", F.substring(text_or_empty(docs["text"]).cast("binary"), 1, most_bytes).alias("text"))
+        docs.select("doc_id", text_or_empty(docs["text"]).cast("binary").alias("text"))
         .join(wanted, F.col("doc_id") == F.col("id"))
         .select("id", "text", "label")
         .collect()

@@ -100,7 +100,7 @@ class QualityModel:
 def fit_quality(docs: DataFrame, labels: DataFrame, most: tuple[int, int] = (2000, 4000)) -> QualityModel:
     """A model fitted to up to ``most`` labelled documents of label 0 and of label 1; the
     held-out fold takes no part. With labels of one class only, every score is that class's."""
-    texts, marks = labelled_sample(docs, labels, "quality", most, most_bytes=16_384)
+    texts, marks = labelled_sample(docs, labels, "quality", most)
     known = labels.where(~held_out(F.col("doc_id"))).agg(F.avg(F.col("quality").cast("double"))).first()[0]
     share = 0.5 if known is None else known
     nothing = np.zeros(1 << BITS)

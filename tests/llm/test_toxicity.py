@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from caskflow.llm.jobs import score_toxicity
+from caskflow.llm.labelled import labelled_sample
 from caskflow.llm.toxicity import (
     HIDDEN, STRIDE, WINDOW, Network, Scorer, Trainer, drop_toxic, fit_toxicity, gates_of, toxicity_scores, window_rows,
 )
@@ -67,6 +68,13 @@ def test_held_out_documents(spark):
     assert tested[tested[:, 1] == 0, 0].mean() < 0.05
 
 
+def test_classifiers_learn_from_whole_texts(spark, documents):
+    texts = {i: f"{i} " + "word " * 10_000 + "end" for i in range(20)}
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in texts], "doc_id long, quality int, toxic int")
+    found, _ = labelled_sample(documents(list(texts.items())), labels, "toxic", (20, 20))
+    assert found and {t.decode() for t in found} <= set(texts.values())
+
+
 def test_no_labels_null_texts_and_repeated_rows(spark, documents):
     docs = documents([(1, None), (2, ""), (3, "a b"), (3, "a b")])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
