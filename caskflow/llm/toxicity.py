@@ -2,9 +2,9 @@
 
 A word enters the network as two vectors side by side: one for the word itself and the mean
 of one for each of its character trigrams, so unseen spellings of a known insult still look
-like it. The network reads overlapping windows of ``WINDOW`` words, over the whole
-text; a document scores as its worst window. Training is NumPy on the driver, over a bounded
-sample; scoring runs in tasks, in which each distinct word is projected once.
+like it. The network reads every run of ``WINDOW`` words, one from each word on, over the
+whole text; a document scores as its worst window. Training is NumPy on the driver, over a
+bounded sample; scoring runs in tasks, in which each distinct word is projected once.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from caskflow.llm.labelled import calibrate, held_out, labelled_sample, sigmoid
 from caskflow.llm.words import GrowingArray, WordRows, text_or_empty
 
 WINDOW = 24
-STRIDE = 16
+STRIDE = 1
+EXAMPLE_STRIDE = 16  # between the windows that serve as examples in training
 BUCKETS = 8192  # hash buckets of words, and of character trigrams
 WORD_SIZE, CHAR_SIZE, HIDDEN, ATTENTION = 8, 16, 8, 4
 CACHED_WORDS = 200_000
@@ -41,17 +42,12 @@ def word_inputs(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return word_bucket, code[line[1:-1] != 32].astype(np.int64), np.fromiter(map(len, lower), np.int64, len(lower))
 
 
-def windows(length: int) -> np.ndarray:
-    """First word of each window over a text of ``length`` words."""
-    return np.arange(0, max(1, length - WINDOW + STRIDE), STRIDE)
-
-
-def window_rows(rows: np.ndarray) -> np.ndarray:
-    """Table rows of the words in each window; row 0 pads the last one."""
-    starts = windows(len(rows))
-    padded = np.zeros(int(starts[-1]) + WINDOW, np.int64)
+def window_rows(rows: np.ndarray, stride: int = STRIDE) -> np.ndarray:
+    """Table rows of the words in each window, as a view; row 0 pads the last one."""
+    count = max(1, -(-(len(rows) - WINDOW) // stride) + 1)
+    padded = np.zeros((count - 1) * stride + WINDOW, np.int64)
     padded[: len(rows)] = rows
-    return padded[starts[:, None] + np.arange(WINDOW)]
+    return np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[::stride]
 
 
 @dataclass
@@ -198,8 +194,8 @@ class Trainer:
         self.network, self.adam = Network.new(self.rng), Adam()
         words = WordRows(1 << 40)
         words[b""] = 0  # the padding
-        rows = [window_rows(words.rows(t.split())) for t in texts]
-        self.labels = labels
+        rows = [window_rows(words.rows(t.split()), EXAMPLE_STRIDE) for t in texts]
+        self.texts, self.labels = texts, labels
         # A quarter of each class is kept from the network, to calibrate it.
         self.unseen = np.zeros(len(texts), bool)
         for label in (0, 1):
@@ -270,9 +266,11 @@ class Trainer:
             worst = self.worst(self.scores(), 3)
             first = np.r_[True, np.diff(self.of_text[worst]) > 0]
             self.epoch(worst[first | (self.labels[self.of_text[worst]] == 0)])
-        top = np.full(len(self.labels), -np.inf)
-        np.maximum.at(top, self.of_text, self.scores())
-        self.network.scale, self.network.shift = calibrate(top[self.unseen], self.labels[self.unseen], share)
+        # Calibrated on the windows that scoring reads.
+        unseen = np.flatnonzero(self.unseen)
+        top = Scorer(self.network).worst([self.texts[i] for i in unseen])
+        worded = np.isfinite(top)
+        self.network.scale, self.network.shift = calibrate(top[worded], self.labels[unseen[worded]], share)
         return self.network
 
 
@@ -296,8 +294,8 @@ class Scorer:
             self.words.fresh.clear()
         return rows
 
-    def scores(self, texts: list[bytes]) -> np.ndarray:
-        """Score from 0 to 1 of each text; 0 for a text without words."""
+    def worst(self, texts: list[bytes]) -> np.ndarray:
+        """The network's highest output for a window of each text; -inf without words."""
         if self.words.full():
             self._start_over()
         top = np.full(len(texts), -np.inf, np.float64)
@@ -314,15 +312,21 @@ class Scorer:
 
         for i, text in enumerate(texts):
             rows = self.rows(text)
-            if len(rows):
-                held.append(window_rows(rows))
+            found = window_rows(rows)[: len(rows)]
+            for k in range(0, len(found), 8 * BLOCK):
+                held.append(found[k : k + 8 * BLOCK])
                 owners.append(np.full(len(held[-1]), i))
                 waiting += len(held[-1])
-            if waiting >= 8 * BLOCK:
-                flush()
-                waiting = 0
+                if waiting >= 8 * BLOCK:
+                    flush()
+                    waiting = 0
         if held:
             flush()
+        return top
+
+    def scores(self, texts: list[bytes]) -> np.ndarray:
+        """Score from 0 to 1 of each text; 0 for a text without words."""
+        top = self.worst(texts)
         return np.where(np.isinf(top), 0.0, sigmoid(self.network.scale * np.maximum(top, -1e6) + self.network.shift))
 
 

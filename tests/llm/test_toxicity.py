@@ -40,6 +40,12 @@ def test_windows_cover_every_word():
         assert set(rows.ravel()) - {0} == set(range(1, length + 1))
 
 
+def test_every_passage_lies_whole_in_a_window():
+    rows = window_rows(np.arange(1, 201))
+    assert set(rows[:, 0]) == set(range(1, 201 - WINDOW + 1))
+    assert (rows == rows[:, :1] + np.arange(WINDOW)).all()
+
+
 # The insults below are made up for the test.
 def invented(rng, toxic):
     words = ["".join(rng.choice(list("abcdefghij"), 5)) for _ in range(rng.integers(10, 80))]
