@@ -55,7 +55,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
             + (F.col("_row") - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS))
             + 1
         )
-        .cast("int")
+        .cast("long")
         .alias(rank_col),
         *[c for c in df.columns],
     )
