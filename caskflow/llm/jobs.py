@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from caskflow.llm.chat import conversation_digests, format_conversations
 from caskflow.llm.exact_dedup import exact_copies
+from caskflow.llm.importance import resample_by_importance
 from caskflow.llm.labelled import held_out
 from caskflow.llm.mixing import mix_sources, taken_words
 from caskflow.llm.near_dedup import near_copies
 from caskflow.llm.packing import pack_pieces
+from caskflow.llm.personal_data import find_personal_data, personal_data_report
 from caskflow.llm.quality_classifier import fit_quality, quality_scores
 from caskflow.llm.quality_rules import judge_quality
 from caskflow.llm.token_counts import token_counts
 from caskflow.llm.tokens import token_pieces
 from caskflow.llm.toxicity import fit_toxicity, toxicity_scores
 from caskflow.llm.url_filter import judge_urls
+from caskflow.llm.whitening import whiten
 from caskflow.sources.tables import read_table
 
 
@@ -83,3 +86,18 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The rule and verdict for every page's URL."""
     return judge_urls(spark, read_table(spark, folder, "pages"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight principal components, scaled to unit variance."""
+    return whiten(spark, read_table(spark, folder, "embeddings"))
+
+
+def report_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds email or IP addresses, card or phone numbers."""
+    return personal_data_report(find_personal_data(spark, read_table(spark, folder, "documents")))
+
+
+def resample_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents drawn because they read most like the benchmark's texts."""
+    return resample_by_importance(spark, read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
