@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from caskflow.llm.tokens import PARTS, byte_symbols
 from caskflow.llm.words import GrowingArray, WordRows, text_or_empty
 
-CACHED_WORDS = 500_000
 WORD_END = "</w>"
 END = 256  # the symbol that closes a word, after the 256 bytes
 
@@ -103,7 +102,7 @@ def token_counts(spark: SparkSession, docs: DataFrame, tokenizer: str | None = N
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = LongestMatch(shared.value)
-        words, pieces = WordRows(CACHED_WORDS), GrowingArray(np.int64)
+        words, pieces = WordRows(), GrowingArray(np.int64)
 
         def tokens(word: bytes) -> int:
             text = unicodedata.normalize("NFC", word.decode("utf-8", "replace")).lower()
@@ -113,7 +112,7 @@ def token_counts(spark: SparkSession, docs: DataFrame, tokenizer: str | None = N
             n_words, n_tokens = [], []
             for text in batch.column(1):
                 if words.full():
-                    words, pieces = WordRows(CACHED_WORDS), GrowingArray(np.int64)
+                    words, pieces = WordRows(), GrowingArray(np.int64)
                 rows = words.rows(text.as_py().split())
                 if words.fresh:
                     pieces.extend(np.fromiter(map(tokens, words.fresh), np.int64, len(words.fresh)))

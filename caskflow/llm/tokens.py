@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from caskflow.llm.words import GrowingArray, WordRows, ragged_positions, text_or_empty
+from caskflow.llm.words import CACHED_BYTES, GrowingArray, WordRows, ragged_positions, text_or_empty
 
-CACHED_WORDS = 1_000_000
 END_OF_TEXT = 0
 
 # How the vocabulary's own tokenizer splits a lower-cased word before it merges.
@@ -37,7 +36,7 @@ class WordTokens:
     with letters beyond U+024F, where normalisation can change more than case, pass through
     the whole tokenizer."""
 
-    def __init__(self, tokenizer_json: str, limit: int = CACHED_WORDS):
+    def __init__(self, tokenizer_json: str, limit: int = CACHED_BYTES):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
         self.symbols = byte_symbols()
@@ -81,7 +80,7 @@ _word_tokens: dict[str, WordTokens] = {}
 
 
 def word_tokens(tokenizer_json: str) -> WordTokens:
-    """This worker's table for a tokenizer, kept from task to task."""
+    """This worker's table for a tokenizer, kept from task to task; its size is bounded."""
     if tokenizer_json not in _word_tokens:
         _word_tokens.clear()
         _word_tokens[tokenizer_json] = WordTokens(tokenizer_json)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 SEPARATORS = r"[\x20\x09-\x0D]+"
+CACHED_BYTES = 48 << 20  # that the words of one table may take, some 300,000 words
+ENTRY_BYTES = 150  # of a table's entry besides the word's own
 
 
 def text_or_empty(text: Column | str) -> Column:
@@ -26,20 +28,22 @@ def word_count(text: Column | str) -> Column:
 
 class WordRows(dict):
     """Row number of each distinct word; a word not seen before gets the next number and
-    is queued in ``fresh`` until the caller has made its table entry."""
+    is queued in ``fresh`` until the caller has made its table entry. Once the table is full,
+    the caller starts a new one, so a worker's memory doesn't grow with its texts."""
 
-    def __init__(self, limit: int):
+    def __init__(self, limit: int = CACHED_BYTES):
         super().__init__()
-        self.limit = limit
+        self.limit, self.size = limit, 0
         self.fresh: list[bytes] = []
 
     def __missing__(self, word: bytes) -> int:
         row = self[word] = len(self)
         self.fresh.append(word)
+        self.size += len(word) + ENTRY_BYTES
         return row
 
     def full(self) -> bool:
-        return len(self) >= self.limit
+        return self.size >= self.limit
 
     def rows(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
