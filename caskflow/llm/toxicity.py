@@ -1,8 +1,8 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention pooling.
 
-A word enters the network as two vectors side by side: one for the word itself and the mean
-of one for each of its character trigrams, so unseen spellings of a known insult still look
-like it. The network reads every run of ``WINDOW`` words, one from each word on, over the
+A word enters the network as two vectors side by side: the sum of one for the word itself and
+one for each of two lengths of its beginning, and the mean of one for each of its character
+trigrams. So unseen forms and spellings of a known insult still look like it. The network reads every run of ``WINDOW`` words, one from each word on, over the
 whole text; a document scores as its worst window. Training is NumPy on the driver, over a
 bounded sample; scoring runs in tasks, in which each distinct word is projected once.
 """
@@ -21,25 +21,27 @@ from pyspark.sql import functions as F
 from caskflow.llm.labelled import calibrate, held_out, labelled_sample, sigmoid
 from caskflow.llm.words import GrowingArray, WordRows, text_or_empty
 
-WINDOW = 24
+WINDOW = 8
 STRIDE = 1
-EXAMPLE_STRIDE = 16  # between the windows that serve as examples in training
-BUCKETS = 8192  # hash buckets of words, and of character trigrams
+EXAMPLE_STRIDE = 4  # between the windows that serve as examples in training
+BUCKETS = 8192  # hash buckets of character trigrams
+WORD_BUCKETS = 65536  # of words and their beginnings
+BEGINNINGS = (5, 7)  # bytes
 WORD_SIZE, CHAR_SIZE, HIDDEN, ATTENTION = 8, 16, 8, 4
-CACHED_WORDS = 200_000
 BLOCK = 1024  # windows that are scored together
 
 
 def word_inputs(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bucket of each word, buckets of all character trigrams, and trigrams per word.
+    """Buckets of each word and its beginnings, buckets of all character trigrams, and
+    trigrams per word.
 
     A trigram is a byte with its two neighbours in the lower-cased word; a space stands
     beyond either end."""
     lower = [w.lower() for w in words]
-    word_bucket = np.fromiter((zlib.crc32(w) % BUCKETS for w in lower), np.int64, len(lower))
+    word_buckets = np.array([[zlib.crc32(w), *(zlib.crc32(w[:n], n) for n in BEGINNINGS)] for w in lower]) % WORD_BUCKETS
     line = np.frombuffer(b" " + b" ".join(lower) + b" ", np.uint8).astype(np.uint32)
     code = (line[:-2] << 16 | line[1:-1] << 8 | line[2:]) * np.uint32(2654435761) >> np.uint32(19)
-    return word_bucket, code[line[1:-1] != 32].astype(np.int64), np.fromiter(map(len, lower), np.int64, len(lower))
+    return word_buckets, code[line[1:-1] != 32].astype(np.int64), np.fromiter(map(len, lower), np.int64, len(lower))
 
 
 def window_rows(rows: np.ndarray, stride: int = STRIDE) -> np.ndarray:
@@ -65,7 +67,7 @@ class Network:
         size = WORD_SIZE + CHAR_SIZE
         shapes = {
             # Small at first: what was never seen in training should hardly count.
-            "word": ((BUCKETS, WORD_SIZE), 0.02),
+            "word": ((WORD_BUCKETS, WORD_SIZE), 0.02),
             "char": ((BUCKETS, CHAR_SIZE), 0.02),
             "inputs": ((2, size, 3 * HIDDEN), size**-0.5),
             "bias": ((2, 1, 3 * HIDDEN), 0.0),
@@ -80,7 +82,7 @@ class Network:
     def vectors(self, words: list[bytes]) -> np.ndarray:
         word, trigrams, counts = word_inputs(words)
         sums = np.add.reduceat(self.weights["char"][trigrams], np.cumsum(counts) - counts, axis=0)
-        return np.hstack([self.weights["word"][word], sums / counts[:, None].astype(np.float32)])
+        return np.hstack([self.weights["word"][word].sum(axis=1), sums / counts[:, None].astype(np.float32)])
 
     def project(self, vectors: np.ndarray) -> np.ndarray:
         """What each word adds to the gates, in both directions: (words, 2 * 3 * HIDDEN)."""
@@ -209,7 +211,7 @@ class Trainer:
         """Vectors of all words of the sample, after a zero row for the padding."""
         w = self.network.weights
         sums = np.add.reduceat(w["char"][self.trigrams], self.first, axis=0) / self.counts[:, None]
-        vectors = np.hstack([w["word"][self.word], sums]).astype(np.float32)
+        vectors = np.hstack([w["word"][self.word].sum(axis=1), sums]).astype(np.float32)
         return np.vstack([np.zeros((1, vectors.shape[1]), np.float32), vectors])
 
     def step(self, chosen: np.ndarray) -> None:
@@ -224,7 +226,7 @@ class Trainer:
         vectors = np.zeros((len(used), WORD_SIZE + CHAR_SIZE), np.float32)
         if len(real):
             sums = np.add.reduceat(w["char"][trigrams], np.cumsum(counts) - counts, axis=0)
-            vectors[-len(real) :] = np.hstack([w["word"][self.word[real]], sums / counts[:, None]])
+            vectors[-len(real) :] = np.hstack([w["word"][self.word[real]].sum(axis=1), sums / counts[:, None]])
         gates, trace = gates_of(self.network.project(vectors), rows), {}
         logits = self.network.read(gates, trace)
         slope = ((sigmoid(logits) - self.labels[self.of_text[chosen]]) / len(chosen)).astype(np.float32)
@@ -234,7 +236,8 @@ class Trainer:
         found["bias"] = by_row.sum(axis=1, keepdims=True)
         found["inputs"] = vectors.T @ by_row
         by_vector = (by_row @ w["inputs"].transpose(0, 2, 1)).sum(axis=0)[len(used) - len(real) :]
-        found["word"] = sum_by(by_vector[:, :WORD_SIZE], self.word[real], BUCKETS)
+        word = self.word[real]
+        found["word"] = sum_by(np.repeat(by_vector[:, :WORD_SIZE], word.shape[1], axis=0), word.ravel(), WORD_BUCKETS)
         found["char"] = sum_by(np.repeat(by_vector[:, WORD_SIZE:] / counts[:, None], counts, axis=0), trigrams, BUCKETS)
         self.adam.apply(w, found)
 
@@ -282,7 +285,7 @@ class Scorer:
         self._start_over()
 
     def _start_over(self) -> None:
-        self.words = WordRows(CACHED_WORDS)
+        self.words = WordRows()
         self.words[b""] = 0
         self.table = GrowingArray(np.float32, 6 * HIDDEN)
         self.table.extend(self.network.project(np.zeros((1, WORD_SIZE + CHAR_SIZE), np.float32)))
@@ -296,8 +299,6 @@ class Scorer:
 
     def worst(self, texts: list[bytes]) -> np.ndarray:
         """The network's highest output for a window of each text; -inf without words."""
-        if self.words.full():
-            self._start_over()
         top = np.full(len(texts), -np.inf, np.float64)
         held: list[np.ndarray] = []
         owners: list[np.ndarray] = []
@@ -311,6 +312,12 @@ class Scorer:
             owners.clear()
 
         for i, text in enumerate(texts):
+            if self.words.full():
+                # The waiting windows name rows of the old table.
+                if held:
+                    flush()
+                waiting = 0
+                self._start_over()
             rows = self.rows(text)
             found = window_rows(rows)[: len(rows)]
             for k in range(0, len(found), 8 * BLOCK):
