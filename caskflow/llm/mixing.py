@@ -10,15 +10,21 @@ permutation per pass over the source), and the blocks are joined to the slots by
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caskflow.llm.words import WORD, text_or_empty, word_count
+from caskflow.llm.documents import drop_repeats, text_key
+from caskflow.llm.words import WORD, word_count
 from caskflow.session import materialize
 
 WEIGHTS = (5.0, 2.0, 1.0)
+SHARD_SLOTS = 1 << 20  # more slots than this make more shards
+BATCH_BYTES = 16 << 20  # of cut texts that a task hands on together
 
 
 def target_sizes(
@@ -72,14 +78,22 @@ def _multiplier(blocks: int, rng: np.random.Generator) -> int:
 
 
 def source_fragments(spark: SparkSession, docs: DataFrame, block_words: int) -> tuple[DataFrame, DataFrame]:
-    """(doc_id, source, size) of each document, and its fragments: doc_id, source, block,
-    from_word (within the document) and words.
+    """(doc_id, text_key, source, size) of each document with its row number, and its
+    fragments: row, doc_id, text_key, source, block, from_word (within the document) and words.
 
     A source's stream runs through its documents in a pseudorandom order. Positions come
     from running sums within buckets of about the square root of the document count, and a
     running sum over the buckets, so no task holds a whole source."""
     sizes = materialize(
-        spark, docs.select("doc_id", "source", word_count(docs["text"]).alias("size")), "mix_sizes"
+        spark,
+        docs.select(
+            F.monotonically_increasing_id().alias("row"),
+            "doc_id",
+            text_key(docs["text"]).alias("text_key"),
+            "source",
+            word_count(docs["text"]).alias("size"),
+        ),
+        "mix_sizes",
     )
     buckets = max(1, math.isqrt(sizes.count()))
     order = F.xxhash64("doc_id")
@@ -93,14 +107,14 @@ def source_fragments(spark: SparkSession, docs: DataFrame, block_words: int) ->
         )
         .select(F.col("source").alias("in_source"), F.col("bucket").alias("in_bucket"), "offset")
     )
-    within = Window.partitionBy("source", "bucket").orderBy(order, "doc_id", "size").rowsBetween(
+    within = Window.partitionBy("source", "bucket").orderBy(order, "doc_id", "row").rowsBetween(
         Window.unboundedPreceding, 0
     )
     first = F.col("offset") + F.col("upto") - F.col("size")
     spans = (
         placed.withColumn("upto", F.sum("size").over(within))
         .join(offsets, F.col("source").eqNullSafe(F.col("in_source")) & (F.col("bucket") == F.col("in_bucket")))
-        .select("doc_id", "source", "size", first.alias("first"))
+        .select("row", "doc_id", "text_key", "source", "size", first.alias("first"))
     )
     last = F.col("first") + F.col("size")
     block_start = F.col("block") * block_words
@@ -108,7 +122,7 @@ def source_fragments(spark: SparkSession, docs: DataFrame, block_words: int) ->
         spans.withColumn("block", F.explode(F.expr(f"sequence(first div {block_words}, (first + size - 1) div {block_words})")))
         .withColumn("from_word", F.greatest(F.lit(0), block_start - F.col("first")))
         .select(
-            "doc_id", "source", "block", "from_word",
+            "row", "doc_id", "text_key", "source", "block", "from_word",
             (F.least(last, block_start + block_words) - F.greatest(F.col("first"), block_start)).alias("words"),
         )
     )
@@ -128,12 +142,12 @@ def mix_sources(
     """Mix the documents of all sources to target weights.
 
     Returns (mixture, documents). The mixture has one row per document fragment and slot:
-    shard, slot, source, block, doc_id, from_word, words. ``documents`` has one row per row
-    of ``docs``: doc_id, source, size, source_size and target. Null texts have no words and
+    shard, slot, source, block, row, doc_id, text_key, from_word, words. ``documents`` has one
+    row per row of ``docs``: row, doc_id, text_key, source, size, source_size and target. Null texts have no words and
     a null source is a source of its own. Documents without words are in no slot. Rows that
     repeat a doc_id are mixed as separate documents. The same input gives the same mixture.
 
-    One row per source is collected to draw the shards.
+    One row per source is collected to draw the shards; there are at least ``shards`` of them.
     """
     sizes, fragments = source_fragments(spark, docs, block_words)
     totals = {r["source"]: r["size"] for r in sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()}
@@ -144,6 +158,7 @@ def mix_sources(
     quotas = [
         round(target[s] / totals[s] * k) if totals[s] else 0 for s, k in zip(order, blocks, strict=True)
     ]
+    shards = max(shards, -(-sum(quotas) // SHARD_SLOTS))
     counts = draw_shards(quotas, shards, seed)
     first = np.cumsum(counts, axis=0) - counts
     rng = np.random.default_rng(seed + 1)
@@ -177,7 +192,7 @@ def mix_sources(
     mixture = slots.join(
         fragments,
         F.col("slot_source").eqNullSafe(F.col("source")) & (F.col("slot_block") == F.col("block")),
-    ).select("shard", "slot", "source", "block", "doc_id", "from_word", "words")
+    ).select("shard", "slot", "source", "block", "row", "doc_id", "text_key", "from_word", "words")
     plan = spark.createDataFrame(
         [(s, totals[s], float(target[s])) for s in order], "of_source string, source_size long, target double"
     )
@@ -187,34 +202,74 @@ def mix_sources(
 
 def taken_words(mixture: DataFrame, documents: DataFrame) -> DataFrame:
     """Words the mixture takes from each document, repeats counted; 0 where it takes none."""
-    taken = mixture.groupBy(F.col("doc_id").alias("id")).agg(F.sum("words").alias("taken"))
-    return documents.join(taken, F.col("doc_id") == F.col("id"), "left").select(
+    taken = mixture.groupBy(F.col("row").alias("of_row")).agg(F.sum("words").alias("taken"))
+    return documents.join(taken, F.col("row") == F.col("of_row"), "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
 
 
+def _cut(at: int):
+    """Replaces each row, with lists of first words and numbers of words in front, by one row
+    for each run of words, cut from the text in column ``at``. A text's words are found once."""
+    word = re.compile(WORD.encode())
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, rows, held = [], [], 0
+            whole = batch.select(range(2, batch.num_columns))
+
+            def done() -> pa.RecordBatch:
+                taken = whole.take(pa.array(rows, pa.int64()))
+                kind = taken.schema.field(at).type
+                return taken.set_column(at, taken.schema.field(at), pa.array(texts, pa.binary()).cast(kind))
+
+            for i, (firsts, counts) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
+                text = whole.column(at)[i].as_py().encode()
+                starts = [m.start() for m in word.finditer(text)]
+                for first, count in zip(firsts, counts, strict=True):
+                    if count == len(starts):
+                        part = text
+                    else:
+                        part = text[starts[first] : starts[first + count] if first + count < len(starts) else None]
+                    texts.append(part)
+                    rows.append(i)
+                    held += len(part)
+                    if held > BATCH_BYTES:
+                        yield done()
+                        texts, rows, held = [], [], 0
+            if rows:
+                yield done()
+
+    return cut
+
+
 def mixed_documents(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
     """The mixture as documents: one row per unbroken run of words that it takes from a
     document, as often as it takes it, with the columns of ``docs``.
 
     A document taken whole keeps its text as it is; a part of it keeps the separators
-    between its words. ``n_chars``, where present, is counted anew."""
+    between its words. ``n_chars``, where present, is counted anew. Documents without words or
+    without a doc_id aren't in it. Rows that repeat doc_id and text are mixed as separate
+    documents; their runs are cut from one of them. An empty table gives an empty result."""
     mixture, _ = mix_sources(spark, docs, **options)
-    used = mixture.groupBy("doc_id", "from_word", "words").count()
+    used = mixture.groupBy("row", "doc_id", "text_key", "from_word", "words").count()
     copies = used.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))))
-    so_far = Window.partitionBy("doc_id", "copy").orderBy("from_word").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("row", "copy").orderBy("from_word").rowsBetween(Window.unboundedPreceding, 0)
     runs = (
         copies.withColumn("run", F.col("from_word") + F.col("words") - F.sum("words").over(so_far))
-        .groupBy(F.col("doc_id").alias("id"), "copy", "run")
-        .agg(F.min("from_word").alias("from_word"), F.sum("words").alias("words"))
+        .groupBy("row", "copy", "run", "doc_id", "text_key")
+        .agg(F.min("from_word").alias("first"), F.sum("words").alias("count"))
+        .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
+        # No more runs than the document has blocks, times the passes over its source.
+        .agg(F.sort_array(F.collect_list(F.struct("first", "count"))).alias("runs"))
     )
-    size = word_count(docs["text"])
-    parts = F.regexp_extract_all(text_or_empty("text"), F.lit(f"{WORD}[\\x20\\x09-\\x0D]*"), F.lit(0))
-    cut = F.array_join(F.slice(parts, (F.col("from_word") + 1).cast("int"), F.col("words").cast("int")), "")
-    joined = docs.join(runs, docs["doc_id"] == runs["id"])
-    text = F.when(F.col("words") == size, docs["text"]).otherwise(cut)
-    columns = [
-        text.alias(c) if c == "text" else F.char_length(text).cast("long").alias(c) if c == "n_chars" else docs[c]
-        for c in docs.columns
-    ]
-    return joined.select(*columns)
+    one = drop_repeats(spark, docs)
+    found = one.join(runs, (one["doc_id"] == runs["id"]) & (text_key(one["text"]) == runs["key"]))
+    # Numbered names, as a column of ``docs`` may have any name.
+    cut = found.select(runs["runs"]["first"], runs["runs"]["count"], *[one[c] for c in docs.columns]).toDF(
+        "firsts", "counts", *[f"column_{i}" for i in range(len(docs.columns))]
+    )
+    cut = cut.mapInArrow(_cut(docs.columns.index("text")), docs.schema)
+    if "n_chars" not in docs.columns:
+        return cut
+    return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))

@@ -2,6 +2,7 @@ import hashlib
 import re
 
 from caskflow.llm.exact_dedup import drop_exact_copies, exact_copies
+from caskflow.llm.near_dedup import drop_near_copies
 from caskflow.llm.jobs import find_exact_copies
 
 
@@ -56,3 +57,14 @@ def docs_col():
     from pyspark.sql import functions as F
 
     return F.lit("a column named like an inner one")
+
+
+def test_different_texts_under_one_id_stay_apart(spark, documents):
+    docs = documents([(1, "one text"), (1, "another text"), (2, "onetext"), (3, "another  text"), (4, "x" * 90), (4, "x" * 89 + "y"), (5, "x" * 90)])
+    groups = {(r.doc_id, r.text_sha256): (r.keep_id, r.group_size) for r in exact_copies(spark, docs).collect()}
+    assert len(groups) == 7
+    assert sorted(groups.values()) == [(1, 2), (1, 2), (3, 2), (3, 2), (4, 1), (4, 2), (4, 2)]
+    twice, stay = docs.unionByName(docs), ["anothertext", "onetext", "x" * 90, "x" * 89 + "y"]
+    assert sorted(r.text.replace(" ", "") for r in drop_exact_copies(spark, twice).collect()) == stay
+    # Words count here, so "one text" and "onetext" both stay.
+    assert sorted(r.text.replace(" ", "") for r in drop_near_copies(spark, twice).collect()) == sorted([*stay, "onetext"])

@@ -51,3 +51,24 @@ def test_empty_table(spark, documents):
     mixture, docs = mix_sources(spark, documents([]))
     assert mixture.collect() == [] and docs.collect() == []
     assert mixed_documents(spark, documents([(1, "")])).collect() == []
+
+
+def test_extra_columns_and_repeated_rows(spark, documents):
+    # Invented texts; two different ones share an id, and one row comes three times.
+    rows = [(1, " ".join(f"a{k}" for k in range(600)), "a")] * 3 + [(1, " ".join(f"b{k}" for k in range(300)), "a"), (2, "c d", "b")]
+    docs = documents(rows).selectExpr("*", "1 as words", "'x' as from_word", "array(2) as runs", "doc_id as row")
+    options = {"block_words": 16, "shards": 4}
+    taken = taken_words(*mix_sources(spark, docs, **options)).collect()
+    assert len(taken) == 5 and all(r.taken <= 2 * r.size for r in taken)
+    mixed = mixed_documents(spark, docs, **options)
+    assert mixed.schema == docs.schema
+    found = mixed.collect()
+    assert sum(len(r.text.split()) for r in found) == sum(r.taken for r in taken)
+    assert {(r.words, r.from_word, *r.runs) for r in found} == {(1, "x", 2)}
+
+
+def test_a_long_text_is_cut_once(spark, documents):
+    text = " ".join(f"w{k}" for k in range(400_000))
+    mixed = mixed_documents(spark, documents([(1, text, "a"), (2, "x " * 200_000, "b")]))
+    words = [r.text.split() for r in mixed.where("doc_id = 1").collect()]
+    assert all(w == [f"w{k}" for k in range(int(w[0][1:]), int(w[0][1:]) + len(w))] for w in words)
