@@ -8,12 +8,14 @@ write under a fresh folder inside ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskflow.operators.profiling import numeric_columns
-from caskflow.plans import checks, demand, invoices, profiles, reports, spotcheck, stock, summary, trends
-from caskflow.session import materialize, new_run_dir
+from caskflow.plans import checks, costs, demand, invoices, profiles, reports, spotcheck, stock, summary, trends
+from caskflow.session import materialize, new_run_dir, work_dir
 from caskflow.sources import catalog, layout, sinks
 from caskflow.sources.tables import load_tables, read_table
 from caskflow.streaming import changelog, lateness, totals
@@ -31,10 +33,17 @@ def _summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # Summary builds -------------------------------------------------------------------
 
+def summary_location(spark: SparkSession, folder: str) -> str:
+    """Where the summary of the raw tables in ``folder`` is stored, the same in every run."""
+    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_dir(spark)}/caskflow/vendor_summary/{name}"
+
+
 def vendor_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Build, check and store the summary; return the stored table."""
+    """Build, check and store the summary; return the stored table. It replaces the one of
+    the run before for all who read :func:`summary_location` with ``sinks.read_summary``."""
     tables = load_tables(spark, folder)
-    location = new_run_dir(spark, "vendor_summary")
+    location = summary_location(spark, folder)
     commit = sinks.store_summary(
         spark,
         summary.vendor_summary(tables),
@@ -393,6 +402,21 @@ def brand_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return demand.brand_demand_forecast(read_table(spark, folder, "retail_sales"))
 
 
+# Margins and billing --------------------------------------------------------------
+
+def margin_at_purchase_cost(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return costs.margin_at_purchase_cost(t.retail_sales, t.purchases)
+
+
+def suspected_double_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    return invoices.suspected_double_invoices(read_table(spark, folder, "vendor_invoice"))
+
+
+def sales_by_every_level(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.sales_by_every_level(read_table(spark, folder, "retail_sales"))
+
+
 # Whole analysis -------------------------------------------------------------------
 
 def analysis_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,3 +58,38 @@ def net_profit_by_vendor_brand(purchases: DataFrame, sales: DataFrame, invoices:
     )
     before = (F.col("SalesDollars") - F.col("PurchaseDollars") - F.col("ExciseTax")).cast("double")
     return found.withColumn("NetProfit", before - F.col("Freight"))
+
+
+def suspected_double_invoices(invoices: DataFrame, days: int = 7, percent: int = 1) -> DataFrame:
+    """Pairs of invoices in which a vendor seems to bill the same goods twice: the same
+    quantity, dates at most ``days`` apart and positive amounts that differ by at most
+    ``percent`` of the larger one. The invoice with the lower order number comes first.
+
+    Invoices meet in bins of dates and of amounts, so one is only compared with those of
+    about the same week and amount, however many its vendor sends."""
+    once = invoices.where("Dollars > 0").dropDuplicates(["PONumber"])
+    week = F.floor(F.unix_date("InvoiceDate") / (days + 1))
+    # A bin of amounts is as wide as the greatest difference, with a little room for rounding.
+    amount = F.floor(F.log(F.col("Dollars").cast("double")) / (-1.001 * math.log(1 - percent / 100)))
+    columns = ("PONumber", "InvoiceDate", "Dollars")
+    earlier = once.select("VendorNumber", "Quantity", week.alias("week"), amount.alias("amount"), F.struct(*columns).alias("one"))
+    later = once.select(
+        "VendorNumber", "Quantity", F.struct(*columns).alias("other"), amount.alias("at"), F.explode(F.array(week - 1, week)).alias("week")
+    ).select("VendorNumber", "Quantity", "other", "week", F.explode(F.array(*[F.col("at") + k for k in (-1, 0, 1)])).alias("amount"))
+    one, other = F.col("one"), F.col("other")
+    apart = F.datediff(other["InvoiceDate"], one["InvoiceDate"])
+    # Of two invoices of one day, the lower order number counts as the earlier one.
+    ordered = (apart > 0) | ((apart == 0) & (one["PONumber"] < other["PONumber"]))
+    close = 100 * F.abs(one["Dollars"] - other["Dollars"]) <= percent * F.greatest(one["Dollars"], other["Dollars"])
+    low = F.when(one["PONumber"] < other["PONumber"], one).otherwise(other)
+    high = F.when(one["PONumber"] < other["PONumber"], other).otherwise(one)
+    return (
+        earlier.join(later, ["VendorNumber", "Quantity", "week", "amount"])
+        .where(ordered & (apart <= days) & close)
+        .select("VendorNumber", low.alias("low"), high.alias("high"))
+        .select(
+            "VendorNumber", "low.PONumber", F.col("high.PONumber").alias("OtherPONumber"),
+            "low.InvoiceDate", F.col("high.InvoiceDate").alias("OtherInvoiceDate"),
+            "low.Dollars", F.col("high.Dollars").alias("OtherDollars"),
+        )
+    )

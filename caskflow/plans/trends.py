@@ -37,3 +37,19 @@ def with_growth(monthly: DataFrame) -> DataFrame:
 def sales_trend(retail_sales: DataFrame) -> DataFrame:
     """Monthly sales totals with month-on-month growth."""
     return with_growth(monthly_sales(retail_sales))
+
+
+def sales_by_every_level(sales: DataFrame) -> DataFrame:
+    """Sales totals by store, vendor and month, by any two or one of them, and over all; the
+    columns that a level doesn't use are null. Missing amounts count as 0.
+
+    Lines are summed at the finest level first, so only those sums are repeated per level."""
+    amounts = ("SalesQuantity", "SalesDollars", "ExciseTax")
+    finest = sales.groupBy("Store", "VendorNo", F.trunc("SalesDate", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in amounts]
+    )
+    totals = finest.cube("Store", "VendorNo", "month").agg(F.sum("lines").alias("lines"), *[F.sum(c).alias(c) for c in amounts])
+    # Over no sales at all there is no total either.
+    return totals.where(F.col("lines").isNotNull()).select(
+        "Store", "VendorNo", "month", "lines", "SalesQuantity", *[F.col(c).cast("decimal(25,4)").alias(c) for c in amounts[1:]]
+    )
