@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from caskflow.llm.words import CACHED_BYTES, GrowingArray, WordRows, ragged_positions, text_or_empty
+from caskflow.llm.words import GrowingArray, WordRows, ragged_positions, text_or_empty
 
 END_OF_TEXT = 0
+HELD_BYTES = 112 << 20  # that the words of a task's table may take, some 700,000 words
 
 # How the vocabulary's own tokenizer splits a lower-cased word before it merges.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -36,9 +37,11 @@ class WordTokens:
     with letters beyond U+024F, where normalisation can change more than case, pass through
     the whole tokenizer."""
 
-    def __init__(self, tokenizer_json: str, limit: int = CACHED_BYTES):
+    def __init__(self, tokenizer_json: str, limit: int = HELD_BYTES):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        special = [regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Words that the whole tokenizer must see.
+        self.unusual = regex.compile("|".join(["[^\\x00-\u024f]", "\u0130", *special]))
         self.symbols = byte_symbols()
         self.parts: dict[str, list[int]] = {}
         self.limit = limit
@@ -58,8 +61,10 @@ class WordTokens:
 
     def _word(self, word: bytes) -> list[int]:
         text = word.decode("utf-8", "replace")
-        if max(text) > "ɏ" or "İ" in text or any(s in text for s in self.special):
+        if self.unusual.search(text):
             return self.tokenizer.encode(text, add_special_tokens=False).ids
+        if text.isalpha():
+            return self._part(text.lower())
         return [i for part in PARTS.findall(text.lower()) for i in self._part(part)]
 
     def encode(self, text: bytes) -> np.ndarray:
@@ -76,17 +81,6 @@ class WordTokens:
         return self.ids.rows[ragged_positions(self.starts.rows[rows], self.lengths.rows[rows])]
 
 
-_word_tokens: dict[str, WordTokens] = {}
-
-
-def word_tokens(tokenizer_json: str) -> WordTokens:
-    """This worker's table for a tokenizer, kept from task to task; its size is bounded."""
-    if tokenizer_json not in _word_tokens:
-        _word_tokens.clear()
-        _word_tokens[tokenizer_json] = WordTokens(tokenizer_json)
-    return _word_tokens[tokenizer_json]
-
-
 def token_pieces(
     spark: SparkSession, docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048
 ) -> DataFrame:
@@ -105,7 +99,7 @@ def token_pieces(
     )
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_tokens(shared.value)
+        table = WordTokens(shared.value)  # freed when the task ends
         for batch in batches:
             out: list[tuple] = []
             held = 0
