@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskflow.operators.profiling import numeric_columns
-from caskflow.plans import checks, costs, demand, invoices, profiles, reports, spotcheck, stock, summary, trends
+from caskflow.plans import (
+    assortment, baskets, checks, costs, demand, invoices, levels, profiles, reports, spotcheck, stock, summary, trends,
+    vendor_names,
+)
 from caskflow.session import materialize, new_run_dir, work_dir
 from caskflow.sources import catalog, layout, sinks
 from caskflow.sources.tables import load_tables, read_table
@@ -417,6 +420,27 @@ def sales_by_every_level(spark: SparkSession, folder: str) -> DataFrame:
     return trends.sales_by_every_level(read_table(spark, folder, "retail_sales"))
 
 
+# Assortment and vendors -----------------------------------------------------------
+
+def brands_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.brands_ordered_together(read_table(spark, folder, "purchases"))
+
+
+def same_vendor_under_two_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    return vendor_names.same_vendor_under_two_numbers(load_tables(spark, folder))
+
+
+def sales_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return levels.sales_level_shifts(read_table(spark, folder, "retail_sales"))
+
+
+def brands_sold_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a summary per store and day, then count every period from the summaries."""
+    location = new_run_dir(spark, "daily_brands")
+    assortment.add_daily_brands(read_table(spark, folder, "retail_sales"), location)
+    return assortment.brands_by_period(spark.read.parquet(location))
+
+
 # Whole analysis -------------------------------------------------------------------
 
 def analysis_report(spark: SparkSession, folder: str) -> DataFrame:

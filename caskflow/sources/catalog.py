@@ -48,11 +48,3 @@ def append_table(spark: SparkSession, df: DataFrame, location: str) -> None:
         ]
     )
     aligned.write.mode("append").parquet(location)
-
-
-def query_scan(spark: SparkSession, source: str) -> DataFrame:
-    """A catalog table by name, or the result of a SQL query."""
-    text = source.strip()
-    if " " in text or text.lower().startswith(("select", "with")):
-        return spark.sql(text)
-    return spark.table(text)

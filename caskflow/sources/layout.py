@@ -7,6 +7,7 @@ that reads the copies joins and aggregates purchases, prices and sales on
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 
 from caskflow.sources.tables import TABLE_NAMES, ProcurementTables
 
+ROWS_PER_BUCKET = 5_000_000
+WRITERS = 4  # tasks that share a bucket
+
 JOIN_KEYS = {
     "purchases": ["VendorNumber", "Brand"],
     "purchase_prices": ["VendorNumber", "Brand"],
@@ -27,18 +31,29 @@ def write_clustered(
     tables: ProcurementTables,
     location: str,
     table_prefix: str,
-    num_buckets: int = 64,
+    num_buckets: int | None = None,
 ) -> dict[str, str]:
     """Write each table bucketed and sorted by its join key as an external catalog
     table ``{table_prefix}{name}`` stored at ``{location}/{name}``. Refuses to replace
-    an existing table. Returns the catalog names."""
+    an existing table. Returns the catalog names.
+
+    All tables have the same number of buckets, so that they join without a shuffle: by
+    default one for each :data:`ROWS_PER_BUCKET` rows of the largest table. Rows are dealt by
+    bucket first, and a bucket's rows over :data:`WRITERS` tasks, so a bucket has few files and
+    a large vendor's rows aren't all written by one task."""
+    if num_buckets is None:
+        largest = max(df.count() for df in tables.by_name().values())
+        num_buckets = max(8, math.ceil(largest / ROWS_PER_BUCKET))
     names = {}
     for name in TABLE_NAMES:
         keys = JOIN_KEYS[name]
         df: DataFrame = getattr(tables, name)
         target = f"{table_prefix}{name}"
+        bucket = F.pmod(F.hash(*keys), F.lit(num_buckets))
+        writer = F.pmod(F.xxhash64(*df.columns), F.lit(WRITERS))
         (
-            df.write.mode("errorifexists")
+            df.repartition(num_buckets * WRITERS, bucket, writer)
+            .write.mode("errorifexists")
             .format("parquet")
             .bucketBy(num_buckets, *keys)
             .sortBy(*keys)

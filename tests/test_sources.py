@@ -1,13 +1,17 @@
 """Table listings, appends, clustered copies and the versioned summary store."""
 
+import re
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from caskflow.operators.quality import null_counts
 from caskflow.plans.summary import vendor_summary
 from caskflow.sources import catalog, layout, sinks
 from caskflow.sources.tables import load_tables
+from tests.helpers import frame
 
 
 def test_append_by_name(spark):
@@ -29,6 +33,28 @@ def test_clustered_copies_keep_every_row(spark, sf0001):
         assert copy.exceptAll(df).count() == 0 and df.exceptAll(copy).count() == 0
 
 
+def test_buckets_have_few_files(spark, sf0001):
+    location = tempfile.mkdtemp()
+    layout.write_clustered(spark, load_tables(spark, sf0001), location, "clustered_files_", num_buckets=4)
+    for name in layout.JOIN_KEYS:
+        files = Counter(re.search(r"_(\d{5})\.", f)[1] for f in spark.read.parquet(f"{location}/{name}").inputFiles())
+        assert len(files) <= 4 and max(files.values()) <= layout.WRITERS
+
+
+def test_columns_and_nulls_are_listed(spark):
+    rows = [{"VendorNumber": 1, "Freight": 2}, {"VendorNumber": 2, "VendorName": "a"}, {"VendorNumber": 2}]
+    invoices = frame(spark, "vendor_invoice", rows)
+    columns = [tuple(r) for r in catalog.table_columns(spark, {"vendor_invoice": invoices}).collect()]
+    assert columns[:3] == [
+        ("vendor_invoice", 1, "VendorNumber", "bigint"),
+        ("vendor_invoice", 2, "VendorName", "string"),
+        ("vendor_invoice", 3, "InvoiceDate", "date"),
+    ]
+    assert len(columns) == 10 and ("vendor_invoice", 9, "Freight", "decimal(15,4)") in columns
+    nulls = {r.column: r.nulls for r in null_counts(invoices, "vendor_invoice").collect()}
+    assert nulls == {c: 3 for c in invoices.columns} | {"VendorNumber": 0, "VendorName": 2, "Freight": 2, "*": 26}
+
+
 def test_summary_store_keeps_last_good_version(spark, sf0001):
     loc = tempfile.mkdtemp()
     s = vendor_summary(load_tables(spark, sf0001))
