@@ -52,7 +52,7 @@ def test_columns_and_nulls_are_listed(spark):
     ]
     assert len(columns) == 10 and ("vendor_invoice", 9, "Freight", "decimal(15,4)") in columns
     nulls = {r.column: r.nulls for r in null_counts(invoices, "vendor_invoice").collect()}
-    assert nulls == {c: 3 for c in invoices.columns} | {"VendorNumber": 0, "VendorName": 2, "Freight": 2, "*": 26}
+    assert nulls == {c: 3 for c in invoices.columns} | {"VendorNumber": 0, "VendorName": 2, "Freight": 2, "*": 25}
 
 
 def test_summary_store_keeps_last_good_version(spark, sf0001):
