@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from caskflow.llm.words import GrowingArray, WordRows, ragged_positions, text_or_empty
+from caskflow.llm.words import GrowingArray, WordRows, held_table, ragged_positions, text_or_empty
 
 END_OF_TEXT = 0
-HELD_BYTES = 112 << 20  # that the words of a task's table may take, some 700,000 words
+HELD_BYTES = 112 << 20  # that the words of a worker's table may take, some 700,000 words
 
 # How the vocabulary's own tokenizer splits a lower-cased word before it merges.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -99,7 +99,7 @@ def token_pieces(
     )
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTokens(shared.value)  # freed when the task ends
+        table = held_table(shared.value, lambda: WordTokens(shared.value))
         for batch in batches:
             out: list[tuple] = []
             held = 0

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskflow.llm.labelled import calibrate, held_out, labelled_sample, sigmoid
-from caskflow.llm.words import GrowingArray, WordRows, text_or_empty
+from caskflow.llm.words import GrowingArray, WordRows, free_held_table, text_or_empty
 
 WINDOW = 8
 STRIDE = 1
@@ -281,6 +281,7 @@ class Scorer:
     """Scores whole texts in a task; distinct words are projected once."""
 
     def __init__(self, network: Network):
+        free_held_table()
         self.network = network
         self._start_over()
 

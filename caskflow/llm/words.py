@@ -7,6 +7,8 @@ word and looked up afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,6 +51,22 @@ class WordRows(dict):
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
+_held: dict = {}
+
+
+def held_table(key: str, make: Callable[[], object]):
+    """This worker's table for ``key``, kept from task to task; a worker keeps only one."""
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
+
+
+def free_held_table() -> None:
+    """For tasks that need the memory of a table that an earlier job left in their worker."""
+    _held.clear()
+
+
 class GrowingArray:
     """Rows appended in blocks to one NumPy array that doubles when it is full."""
 
