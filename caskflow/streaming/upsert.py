@@ -181,6 +181,11 @@ class SummaryUpkeep:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _read_version(self, part: str, version: str, schema) -> DataFrame:
+        """What one batch wrote of a part. A batch without rows for it leaves an empty folder,
+        from which no schema can be inferred."""
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{part}/{version}")
+
     def summary(self) -> DataFrame:
         """The current stored summary (empty before the first batch)."""
         return self._read(self._manifest().collect(), "summary", SUMMARY)
@@ -225,7 +230,7 @@ class SummaryUpkeep:
             merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(
                 f"{self.root}/{part}/{version}"
             )
-            new_state[part] = self.spark.read.parquet(f"{self.root}/{part}/{version}").drop("bucket")
+            new_state[part] = self._read_version(part, version, merged.schema).drop("bucket")
             had = {m.bucket for m in manifest if m.part == part}
             present = (had & touched) | batch_buckets[part]
             entries += [Row(part=part, bucket=b, version=version, rows=None, key_violations=None)
@@ -240,7 +245,7 @@ class SummaryUpkeep:
         new_rows.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(
             f"{self.root}/summary/{version}"
         )
-        stored = self.spark.read.parquet(f"{self.root}/summary/{version}")
+        stored = self._read_version("summary", version, new_rows.schema)
         per_bucket = (
             stored.groupBy("bucket", *SUMMARY_KEY)
             .agg(F.count(F.lit(1)).alias("_n"))
