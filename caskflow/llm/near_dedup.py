@@ -6,9 +6,9 @@ once no further arrival could come first anywhere. Two texts agree in a register
 probability equal to their probability Jaccard similarity. All shingles of a text weigh the
 same, however often it repeats them, so that this is the Jaccard similarity of the sets, by
 which texts are linked. Texts that agree in a whole band of registers share a bucket. Each is
-compared with one text of the bucket by their full sets of shingles, never all with all, and
-crowded buckets that hold several classes are split by further bands; the links that hold join
-documents into classes.
+compared with one text of the bucket by their full sets of shingles; the links that hold join
+documents into classes. Where a bucket still holds several classes, all their texts are compared
+by short sketches, and by their full sets wherever the sketches don't rule out a link.
 """
 
 from __future__ import annotations
@@ -22,14 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskflow.llm.documents import drop_documents, drop_repeats
-from caskflow.llm.words import GrowingArray, WordRows, free_held_table, text_or_empty
+from caskflow.llm.words import GrowingArray, WordRows, free_held_table, short_batches, text_or_empty
 from caskflow.session import materialize
 
 SHINGLE = 5
 BANDS, BAND_ROWS = 40, 6  # of a million pairs with a similarity of 0.8, about 5 share no band
 REGISTERS = BANDS * BAND_ROWS
-FEW = 16  # texts in a bucket that are compared all with all
-DEEPER = ((1,), (3,), (1, 3), (2, 7))  # a crowded bucket is split by the bands so many places on
+SKETCH_BITS = 1024
+SKETCH = [f"sketch_{k}" for k in range(SKETCH_BITS // 64)]
+PART_ROWS = 4000  # of a bucket whose sketches one task compares with the whole bucket
 BATCH_WORDS = 400_000
 
 
@@ -140,7 +141,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct shingles, in 32 bits: within two texts these hardly ever collide."""
     shingler = Shingler()
-    for batch in batches:
+    for batch in short_batches(batches):
         sets = [np.unique(shingler.shingles(t.as_py().split()).astype(np.uint32)).view(np.int32) for t in batch.column(1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int32()))], ["id", "shingles"])
 
@@ -233,15 +234,30 @@ def _first_pairs(rows: DataFrame, similarity: float, order: list[Column]) -> Dat
     return _pairs(first, rows, similarity)
 
 
-def _deeper_buckets(rows: DataFrame, signed: DataFrame) -> DataFrame:
-    """The buckets of ``rows`` split by one or two further bands of their texts."""
-    bands = signed.select(F.col("doc_id").alias("id"), "bands")
-    placed = rows.join(bands, F.col("doc_id") == F.col("id")).withColumn("at", F.array_position("bands", F.col("bucket")) - 1)
-    keys = [
-        F.xxhash64(F.lit(n), "bucket", *[F.get("bands", ((F.col("at") + k) % BANDS).cast("int")) for k in steps])
-        for n, steps in enumerate(DEEPER)
-    ]
-    return placed.select("doc_id", "root", "shingles", "unique", F.explode(F.array(*keys)).alias("bucket"))
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The size of each set, and for each of ``SKETCH_BITS`` bins whether it holds an odd number
+    of the set's shingles. Two sets differ in at least as many shingles as bins."""
+    names = ["sketched", "size", *SKETCH]
+    for batch in short_batches(batches):
+        sets = [np.asarray(s.values) for s in batch.column(1)]
+        bits = [np.bincount(s & (SKETCH_BITS - 1), minlength=SKETCH_BITS).astype(np.uint8) & 1 for s in sets]
+        columns = np.packbits(np.array(bits, np.uint8).reshape(-1, SKETCH_BITS), axis=1).view(np.int64).T
+        sizes = pa.array(map(len, sets), pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column(0), sizes, *[pa.array(np.ascontiguousarray(c)) for c in columns]], names)
+
+
+def _close_pairs(rows: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a > b) of different classes that share a bucket and whose sketches leave
+    open that they are similar enough. Large buckets are dealt over several tasks."""
+    rows = rows.join(sketches, F.col("doc_id") == F.col("sketched")).withColumn("parts", F.ceil(F.col("rows") / PART_ROWS).cast("int"))
+    columns = ("bucket", "doc_id", "root", "size", *SKETCH)
+    dealt = rows.select(*columns, F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int").alias("part"))
+    other = rows.select(*[F.col(c).alias(f"other_{c}") for c in columns], F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other_part"))
+    differ = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in SKETCH), F.lit(0))
+    close = differ <= (1 - similarity) / (1 + similarity) * (F.col("size") + F.col("other_size")) + 1e-6
+    here = (F.col("bucket") == F.col("other_bucket")) & (F.col("part") == F.col("other_part"))
+    pairs = dealt.join(other, here & (F.col("doc_id") > F.col("other_doc_id")) & (F.col("root") != F.col("other_root")) & close)
+    return pairs.select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).distinct()
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -265,11 +281,11 @@ def near_copies(
 
     First, each text is compared with one text of every bucket, which joins large classes. In
     buckets that still hold several classes, a text leaves if too many of its shingles are in no
-    other text for any link. Up to ``FEW`` texts of such a bucket are compared all with all. In
-    a larger one each is compared with the text that has the fewest shingles of its own, and again
-    in the smaller buckets of texts that agree in two or three bands. So the number of comparisons
-    grows with the number of texts, not with its square. A link is only missed in a crowd of texts
-    that are all nearly similar enough to each other. Up to ``broadcast_rows``
+    other text for any link, and each one left is compared with the text that has the fewest
+    shingles of its own. Then the sketches of all texts in these buckets are compared with those
+    of other classes, so that no link within a bucket is missed. The comparisons of full sets
+    grow with the number of texts; those of sketches, a few machine words each, grow with the
+    square of the largest bucket that holds several classes. Up to ``broadcast_rows``
     candidate ids are broadcast to fetch their texts; beyond it a shuffled join fetches them.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty(docs["text"]).cast("binary").alias("text"))
@@ -296,6 +312,14 @@ def near_copies(
     sets = texts.join(wanted, F.col("doc_id") == F.col("wanted")).select("doc_id", "text")
     sets = materialize(spark, sets.mapInArrow(_shingle_sets, "id long, shingles array<int>"), "near_shingles")
 
+    def joined(roots: DataFrame, pairs: DataFrame) -> DataFrame:
+        """``roots`` after the classes of similar pairs are joined."""
+        more = materialize(spark, _similar(pairs, sets, similarity), "near_links")
+        if more.isEmpty():
+            return roots
+        known = roots.select(F.col("id").alias("a"), F.col("root").alias("b"))
+        return materialize(spark, components(spark, known.unionByName(more)), "near_roots")
+
     every = buckets.select("*", F.col("doc_id").alias("root"), F.lit(0).alias("unique"))
     pairs = _first_pairs(every, similarity, [F.xxhash64("doc_id"), F.col("doc_id")])
     links = materialize(spark, _similar(pairs, sets, similarity), "near_links")
@@ -303,18 +327,12 @@ def near_copies(
     mixed = _mixed_buckets(spark, buckets, roots)
     if not mixed.isEmpty():
         rows = materialize(spark, _with_unique(spark, mixed, sets, similarity), "near_rest")
-        few, crowded = rows.where(F.col("rows") <= FEW), rows.where(F.col("rows") > FEW)
-        order = [F.col("unique"), F.xxhash64("doc_id", "bucket"), F.col("doc_id")]
-        pairs = (
-            _pairs(few, few, similarity)
-            .union(_first_pairs(crowded, similarity, order))
-            .union(_first_pairs(_deeper_buckets(crowded, representatives), similarity, order))
-            .distinct()
-        )
-        more = materialize(spark, _similar(pairs, sets, similarity), "near_links")
-        if not more.isEmpty():
-            known = roots.select(F.col("id").alias("a"), F.col("root").alias("b"))
-            roots = materialize(spark, components(spark, known.unionByName(more)), "near_roots")
+        central = [F.col("unique"), F.xxhash64("doc_id", "bucket"), F.col("doc_id")]
+        roots = joined(roots, _first_pairs(rows, similarity, central))
+        rest = _mixed_buckets(spark, rows.select("bucket", "doc_id", "shingles"), roots)
+        sketches = sets.join(rest.select(F.col("doc_id").alias("wanted")).distinct(), F.col("id") == F.col("wanted"), "left_semi")
+        sketches = sketches.mapInArrow(_sketches, "sketched long, size long, " + ", ".join(f"{c} long" for c in SKETCH))
+        roots = joined(roots, _close_pairs(rest, materialize(spark, sketches, "near_sketches"), similarity))
     classes = members.join(roots, F.col("first") == F.col("id"), "left").select(
         "doc_id", F.coalesce("root", "first").alias("class_id"), "copies", "text_key"
     )

@@ -156,3 +156,9 @@ def test_links_within_a_crowd_are_found(spark, documents):
     got = {r.doc_id: r.class_id for r in near_copies(spark, documents(list(texts.items()))).collect()}
     found = [got[i] == got[j] for i, j in links_by_hand(texts)]
     assert len(found) > 1000 and np.mean(found) > 0.98
+
+
+def test_no_link_within_a_crowd_is_missed(spark, documents):
+    texts = crowd(300, [1, 2, 3])
+    got = {r.doc_id: r.class_id for r in near_copies(spark, documents(list(texts.items()))).collect()}
+    assert got == classes_by_hand(texts)
