@@ -118,7 +118,7 @@ def promotion_brands(
         flagged.select("Brand", "TotalSalesDollars", "ProfitMargin"),
         [F.col("TotalSalesDollars").asc(), F.col("Brand").asc()],
     )
-    return ranked.select("Brand", "TotalSalesDollars", "ProfitMargin", "rank")
+    return ranked.select("Brand", "TotalSalesDollars", "ProfitMargin", F.col("rank").cast("int"))
 
 
 def _labelled_top(df: DataFrame, key: str, amount: str, k: int, descending: bool = True) -> DataFrame:

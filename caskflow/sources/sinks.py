@@ -13,6 +13,7 @@ table, and nothing is deleted.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from datetime import datetime, timezone
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caskflow.schemas import SUMMARY, SUMMARY_KEY, TEXT_WIDTH
+from caskflow.session import work_dir
 
 COMMIT_SCHEMA = (
     "version string, rows bigint, key_violations bigint, long_text bigint, "
@@ -32,6 +34,12 @@ class SummaryRejected(RuntimeError):
     """A strict build found key violations or over-long text."""
 
 
+def summary_location(spark: SparkSession, folder: str) -> str:
+    """Where the summary of the raw tables in ``folder`` is stored, the same in every run."""
+    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_dir(spark)}/caskflow/vendor_summary/{name}"
+
+
 def _new_version() -> str:
     stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"

@@ -1,3 +1,4 @@
+import os
 import shutil
 
 from caskflow import jobs
@@ -6,7 +7,9 @@ from caskflow.sources import sinks
 
 def test_a_second_run_replaces_the_summary_for_readers(spark, sf0001, tmp_path):
     folder = str(tmp_path / "tables")
-    shutil.copytree(sf0001, folder)
+    os.mkdir(folder)
+    for table in os.listdir(sf0001):
+        shutil.copyfile(f"{sf0001}/{table}", f"{folder}/{table}")
     first = jobs.vendor_summary(spark, folder).count()
     location = jobs.summary_location(spark, folder)
     assert sinks.read_summary(spark, location).count() == first > 0
