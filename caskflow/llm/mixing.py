@@ -24,7 +24,12 @@ from caskflow.session import materialize
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARD_SLOTS = 1 << 20  # more slots than this make more shards
-BATCH_BYTES = 16 << 20  # of cut texts that a task hands on together
+BATCH_BYTES = 4 << 20  # of cut texts that a task hands on together
+STEPS = pa.list_(pa.struct([("step", pa.int64()), ("shift", pa.int64())]))
+DRAWS = pa.schema(
+    [("shard", pa.int32()), ("source", pa.string()), ("blocks", pa.int64()), ("first", pa.int64()), ("slots", pa.int64()), ("steps", STEPS)]
+)
+TARGETS = pa.schema([("of_source", pa.string()), ("source_size", pa.int64()), ("target", pa.float64())])
 
 
 def target_sizes(
@@ -163,17 +168,15 @@ def mix_sources(
     first = np.cumsum(counts, axis=0) - counts
     rng = np.random.default_rng(seed + 1)
     passes = math.ceil(most) + 1
-    steps = [[(_multiplier(k, rng), int(rng.integers(0, max(1, k)))) for _ in range(passes)] for k in blocks]
+    steps = [[{"step": _multiplier(k, rng), "shift": int(rng.integers(0, max(1, k)))} for _ in range(passes)] for k in blocks]
     draws = [
-        (shard, s, blocks[i], int(first[shard, i]), int(counts[shard, i]), steps[i])
+        {"shard": shard, "source": s, "blocks": blocks[i], "first": int(first[shard, i]), "slots": int(counts[shard, i]), "steps": steps[i]}
         for shard in range(shards)
         for i, s in enumerate(order)
         if counts[shard, i]
     ]
-    drawn = spark.createDataFrame(
-        draws,
-        "shard int, source string, blocks long, first long, slots long, steps array<struct<step:long,shift:long>>",
-    )
+    # As Arrow tables, which start no Python workers on the executors.
+    drawn = spark.createDataFrame(pa.Table.from_pylist(draws, DRAWS))
     turn = F.expr("steps[cast(number div blocks as int)]")
     slots = (
         drawn.repartition("shard", "source")
@@ -189,13 +192,13 @@ def mix_sources(
             ).alias("slot_block"),
         )
     )
-    mixture = slots.join(
+    # Slots look few before they are counted out, so Spark might broadcast them.
+    mixture = slots.hint("merge").join(
         fragments,
         F.col("slot_source").eqNullSafe(F.col("source")) & (F.col("slot_block") == F.col("block")),
     ).select("shard", "slot", "source", "block", "row", "doc_id", "text_key", "from_word", "words")
-    plan = spark.createDataFrame(
-        [(s, totals[s], float(target[s])) for s in order], "of_source string, source_size long, target double"
-    )
+    targets = [{"of_source": s, "source_size": totals[s], "target": float(target[s])} for s in order]
+    plan = spark.createDataFrame(pa.Table.from_pylist(targets, TARGETS))
     documents = sizes.join(plan, F.col("source").eqNullSafe(F.col("of_source")), "left").drop("of_source")
     return mixture, documents
 
@@ -217,11 +220,13 @@ def _cut(at: int):
         for batch in batches:
             texts, rows, held = [], [], 0
             whole = batch.select(range(2, batch.num_columns))
+            # Without the text, which would be copied whole for each of its runs.
+            others = [whole.column(k) for k in range(whole.num_columns) if k != at]
 
             def done() -> pa.RecordBatch:
-                taken = whole.take(pa.array(rows, pa.int64()))
-                kind = taken.schema.field(at).type
-                return taken.set_column(at, taken.schema.field(at), pa.array(texts, pa.binary()).cast(kind))
+                taken = [column.take(pa.array(rows, pa.int64())) for column in others]
+                taken.insert(at, pa.array(texts, pa.binary()).cast(whole.schema.field(at).type))
+                return pa.RecordBatch.from_arrays(taken, schema=whole.schema)
 
             for i, (firsts, counts) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
                 text = whole.column(at)[i].as_py().encode()

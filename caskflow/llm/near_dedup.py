@@ -31,7 +31,7 @@ REGISTERS = BANDS * BAND_ROWS
 SKETCH_BITS = 1024
 SKETCH = [f"sketch_{k}" for k in range(SKETCH_BITS // 64)]
 PART_ROWS = 4000  # of a bucket whose sketches one task compares with the whole bucket
-BATCH_WORDS = 400_000
+BATCH_WORDS = 200_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:

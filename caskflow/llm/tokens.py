@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,7 @@ from caskflow.llm.words import GrowingArray, WordRows, held_table, ragged_positi
 
 END_OF_TEXT = 0
 HELD_BYTES = 112 << 20  # that the words of a worker's table may take, some 700,000 words
+HELD_PARTS = 100_000  # of words, whose ids are kept while new words are merged
 
 # How the vocabulary's own tokenizer splits a lower-cased word before it merges.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -43,7 +45,7 @@ class WordTokens:
         # Words that the whole tokenizer must see.
         self.unusual = regex.compile("|".join(["[^\\x00-\u024f]", "\u0130", *special]))
         self.symbols = byte_symbols()
-        self.parts: dict[str, list[int]] = {}
+        self.parts: dict[str, bytes] = {}
         self.limit = limit
         self._start_over()
 
@@ -52,20 +54,23 @@ class WordTokens:
         self.parts.clear()
         self.ids, self.starts, self.lengths = GrowingArray(np.uint32), GrowingArray(np.int64), GrowingArray(np.int64)
 
-    def _part(self, part: str) -> list[int]:
+    def _part(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
+            if len(self.parts) >= HELD_PARTS:
+                self.parts.clear()
             symbols = "".join([self.symbols[b] for b in part.encode()])
-            ids = self.parts[part] = [t.id for t in self.tokenizer.model.tokenize(symbols)]
+            ids = self.parts[part] = array("I", [t.id for t in self.tokenizer.model.tokenize(symbols)]).tobytes()
         return ids
 
-    def _word(self, word: bytes) -> list[int]:
+    def _word(self, word: bytes) -> bytes:
+        """Ids of a word, in the 32-bit form of the table: a list would take several times as much."""
         text = word.decode("utf-8", "replace")
         if self.unusual.search(text):
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if text.isalpha():
             return self._part(text.lower())
-        return [i for part in PARTS.findall(text.lower()) for i in self._part(part)]
+        return b"".join(map(self._part, PARTS.findall(text.lower())))
 
     def encode(self, text: bytes) -> np.ndarray:
         if self.words.full():
@@ -74,10 +79,10 @@ class WordTokens:
         if self.words.fresh:
             found = [self._word(w) for w in self.words.fresh]
             self.words.fresh.clear()
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
             self.starts.extend(self.ids.size + np.cumsum(lengths) - lengths)
             self.lengths.extend(lengths)
-            self.ids.extend(np.array([i for ids in found for i in ids], np.uint32))
+            self.ids.extend(np.frombuffer(b"".join(found), np.uint32))
         return self.ids.rows[ragged_positions(self.starts.rows[rows], self.lengths.rows[rows])]
 
 

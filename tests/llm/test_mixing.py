@@ -1,10 +1,11 @@
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from caskflow.llm.jobs import mix_to_target_weights
-from caskflow.llm.mixing import mix_sources, mixed_documents, target_sizes, taken_words
+from caskflow.llm.mixing import _cut, mix_sources, mixed_documents, target_sizes, taken_words
 
 
 def test_targets_share_what_capped_sources_leave():
@@ -72,3 +73,26 @@ def test_a_long_text_is_cut_once(spark, documents):
     mixed = mixed_documents(spark, documents([(1, text, "a"), (2, "x " * 200_000, "b")]))
     words = [r.text.split() for r in mixed.where("doc_id = 1").collect()]
     assert all(w == [f"w{k}" for k in range(int(w[0][1:]), int(w[0][1:]) + len(w))] for w in words)
+
+
+def test_cutting_does_not_copy_a_text_for_each_run():
+    text = " ".join(f"w{k}" for k in range(200_000))
+    firsts = list(range(0, 200_000, 1000))
+    columns = {"firsts": [firsts], "counts": [[10] * len(firsts)], "column_0": [1], "column_1": [text]}
+    batch = pa.RecordBatch.from_pydict(columns)
+    usual = pa.default_memory_pool()
+    counted = pa.system_memory_pool()  # otherwise unused, so its peak is that of the cut
+    pa.set_memory_pool(counted)
+    try:
+        cut = pa.Table.from_batches(_cut(1)([batch]))
+    finally:
+        pa.set_memory_pool(usual)
+    assert cut.column_names == ["column_0", "column_1"]
+    assert [t.split() for t in cut["column_1"].to_pylist()] == [[f"w{k}" for k in range(n, n + 10)] for n in firsts]
+    assert counted.max_memory() < 2 * len(text)
+
+
+def test_executors_need_no_python_workers_to_place_fragments(spark, documents):
+    mixture, docs = mix_sources(spark, documents([(1, "a b c", "a"), (2, "d e", "b")]))
+    for found in (mixture, docs):
+        assert "ExistingRDD" not in found._jdf.queryExecution().toString()
